@@ -83,6 +83,12 @@ def require_known_cells(manifest: DataFrame, cells: DataFrame) -> None:
         raise ValueError(f"block entries refer to unknown cells: {ids}")
 
 
+STORE_SCHEMA = (
+    "line_id bigint, taxi_id bigint, t bigint, end_t bigint, lon double, lat double, "
+    "speed int, angle int, a1 int, a2 int, a3 int, chunk int, cell_id bigint, car_hash int"
+)
+
+
 @dataclass(frozen=True)
 class BlockStore:
     """A written block store: partitioned samples and the manifest table."""
@@ -98,7 +104,8 @@ class BlockStore:
         return f"{self.root}/manifest"
 
     def samples(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.samples_path)
+        """Block samples; ``cell_id`` and ``car_hash`` are partition columns."""
+        return spark.read.schema(STORE_SCHEMA).parquet(self.samples_path)
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.manifest_path)
