@@ -36,8 +36,8 @@ def classify_messages(msgs: DataFrame, cells: DataFrame) -> DataFrame:
         part(1).try_cast("bigint").alias("t"),
         part(2).try_cast("bigint").alias("taxi_id"),
         part(3).try_cast("double").cast("float").alias("lo"),
-        part(5).try_cast("double").cast("float").alias("la"),
-        part(7).try_cast("int").alias("s"),
+        part(6).try_cast("double").cast("float").alias("la"),
+        part(9).try_cast("int").alias("s"),
     )
     typed = typed.withColumn(
         "valid", ok & F.col("t").isNotNull() & F.col("taxi_id").isNotNull() & F.col("s").isNotNull()
