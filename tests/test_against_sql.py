@@ -22,7 +22,7 @@ JOBS = {
              "block_trajectories", "register_blocks"],
     trajq: ["build_trajectories", "trajectory_bounds", "delta_encode", "delta_round_trip", "flags_pack",
             "flags_unpack", "time_index_range", "trajectory_range_indexes", "segments", "segments_between",
-            "time_slices"],
+            "time_slices", "byte_chunks"],
     cellq: ["validate_windows", "window_geometry", "cells_in_window", "locate_probes", "check_cells",
             "store_region_cells", "scan_store_keys"],
     streamq: ["parse_messages", "upsert_messages_batch", "stream_ingest_positions", "stream_region_counts",

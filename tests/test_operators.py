@@ -146,3 +146,33 @@ def test_sort_orders(spark):
     df = spark.createDataFrame([(3,), (1,), (9,), (12,), (4,)], "k int")
     assert [r.k for r in df.orderBy("k").collect()] == [1, 3, 4, 9, 12]
     assert [r.k for r in df.orderBy(F.col("k").cast("string")).collect()] == [1, 12, 3, 4, 9]
+
+
+def _greedy(rows, threshold):
+    out, by_key = {}, {}
+    for k, o, size, t in sorted(rows):
+        by_key.setdefault(k, []).append((size, t))
+    for k, items in by_key.items():
+        chunk, acc = 0, 0
+        for size, t in items:
+            if acc >= threshold:
+                chunk, acc = chunk + 1, 0
+            acc += size
+            n, s, lo, hi = out.get((k, chunk), (0, 0, t, t))
+            out[(k, chunk)] = (n + 1, s + size, min(lo, t), max(hi, t))
+    return out
+
+
+def test_greedy_chunks_match_sequential_rule(spark):
+    from trajspark.operators.chunks import greedy_chunks
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(6000):
+        k = 0 if rnd.random() < 0.5 else rnd.randint(1, 30)
+        rows.append((k, i, rnd.choice([1, 5, 40, 90, 300]), rnd.randint(0, 10 ** 6)))
+    df = spark.createDataFrame(rows, "k long, o long, size long, t long")
+    for threshold in (100, 1000, 7):
+        got = {(r["key"], r["chunk"]): (r["n"], r["size"], r["begin_t"], r["end_t"])
+               for r in greedy_chunks(df, "k", ["o"], "size", "t", threshold, num_partitions=13).collect()}
+        assert got == _greedy(rows, threshold)
