@@ -260,3 +260,61 @@ def blocks_selected_by_scan(wc: DataFrame, manifest: DataFrame) -> DataFrame:
         & (F.col("begin_t") == F.col("_fb")),
     ).drop("_fc", "_fh", "_fb")
     return between.unionByName(floor_all)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def merge_into_store(store: BlockStore, new_samples: DataFrame, cells: DataFrame, staging: str,
+                     block_samples: int = BLOCK_SAMPLES) -> DataFrame:
+    """Merge new clean samples (possibly late) into a block store written by this job.
+
+    Only (cell, car_hash) groups that receive samples are rebuilt: their old
+    samples (read by partition pruning) and the new ones are deduplicated by
+    (taxi, t, lon, lat) keeping the smallest line_id, cut into blocks again and
+    written to ``staging``; then each rebuilt partition folder replaces the old
+    one and the manifest rows of those groups are replaced.  Returns the new
+    manifest with ``updated`` marking rebuilt groups.
+    """
+    from trajspark.operators.samples import dedupe_samples
+
+    spark = new_samples.sparkSession
+    located = new_samples.where(F.col("cell_id") != -1).withColumn(
+        "car_hash", bucket("taxi_id", CAR_HASHES).cast("int"))
+    touched = located.select("cell_id", "car_hash").distinct()
+    touched.write.parquet(f"{staging}/touched")
+    touched = spark.read.parquet(f"{staging}/touched")
+    old = store.samples(spark).join(broadcast_if_small(touched), ["cell_id", "car_hash"], "left_semi")
+    cols = [c for c in old.columns if c not in ("chunk", "car_hash")]
+    merged = dedupe_samples(old.select(*cols).unionByName(located.select(*cols)))
+    blocks = assign_blocks(merged, block_samples)
+    (blocks.sortWithinPartitions("cell_id", "car_hash", "t", "line_id")
+     .write.partitionBy("cell_id", "car_hash").parquet(f"{staging}/samples"))
+    fresh = manifest_of(spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/samples"))
+    require_known_cells(fresh, cells)
+    old_manifest = store.manifest(spark).join(broadcast_if_small(touched), ["cell_id", "car_hash"], "left_anti")
+    manifest = old_manifest.withColumn("updated", F.lit(False)).unionByName(
+        fresh.select(*MANIFEST_COLUMNS).withColumn("updated", F.lit(True)))
+    manifest.write.parquet(f"{staging}/manifest")
+    # Swap the rebuilt partition folders and the manifest into the store.
+    fs, _ = _fs(spark, store.root)
+    jvm = spark.sparkContext._jvm
+    staged, _ = _fs(spark, f"{staging}/samples")
+    for cell_dir in staged.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/samples")):
+        if not cell_dir.isDirectory():
+            continue
+        cname = cell_dir.getPath().getName()
+        for hash_dir in staged.listStatus(cell_dir.getPath()):
+            hname = hash_dir.getPath().getName()
+            target = jvm.org.apache.hadoop.fs.Path(f"{store.samples_path}/{cname}/{hname}")
+            if fs.exists(target):
+                fs.delete(target, True)
+            fs.mkdirs(target.getParent())
+            fs.rename(hash_dir.getPath(), target)
+    mpath = jvm.org.apache.hadoop.fs.Path(store.manifest_path)
+    fs.delete(mpath, True)
+    fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/manifest"), mpath)
+    return store.manifest(spark)

@@ -15,7 +15,8 @@ from trajspark.operators.trajectories import (
 from trajspark.plans import ingest
 from trajspark.plans.sql_common import BLOCK_CTES
 from trajspark.session import broadcast_if_small, run_dir
-from trajspark.sources.gps_lines import rejected_lines
+from trajspark.operators.samples import dedupe_samples
+from trajspark.sources.gps_lines import rejected_lines, valid_samples
 from trajspark.sources.tables import read_table
 
 # Raw id of the taxi followed by the track report (the busiest taxi of the data).
@@ -317,3 +318,26 @@ u AS (SELECT cell_id, car_hash, begin_t, end_t, n_samples, 1 AS run FROM e_bl_ma
 SELECT cell_id, car_hash, begin_t, end_t, n_samples, run FROM (
   SELECT *, row_number() OVER (PARTITION BY cell_id, car_hash, begin_t ORDER BY run DESC, end_t DESC, n_samples DESC) AS rn
   FROM u) WHERE rn = 1"""
+
+
+def incremental_block_update(spark: SparkSession, base_dir: str, through: str = "2025-03-19",
+                             new_day: str = "2025-03-20") -> DataFrame:
+    """Build a store from the files of days up to ``through``, then merge the
+    files of ``new_day`` (which also carry late lines of earlier days).
+
+    Returns the updated manifest; ``updated`` marks the rebuilt (cell, car
+    hash) groups.  The result equals a full build over all files up to the
+    new day.
+    """
+    import datetime as dt
+
+    after = (dt.date.fromisoformat(through) + dt.timedelta(days=1)).isoformat()
+    end = (dt.date.fromisoformat(new_day) + dt.timedelta(days=1)).isoformat()
+    store = build_store(spark, base_dir, F.col("file") < F.lit(after), tag=f"incremental-{through}")
+    day = (F.col("file") >= F.lit(new_day)) & (F.col("file") < F.lit(end))
+    cls = ingest.classified(spark, base_dir, day)
+    staging = run_dir(spark, "incremental_block_update")
+    rejected_lines(cls).write.parquet(f"{staging}/quarantine")
+    new = dedupe_samples(valid_samples(cls))
+    cells = read_table(spark, base_dir, "space_cells")
+    return B.merge_into_store(store, new, cells, staging)
