@@ -1,4 +1,9 @@
-"""Compact time text (yyyyMMddHHmmss) to seconds relative to a base instant."""
+"""Compact time text (yyyyMMddHHmmss) to seconds relative to a base instant.
+
+Validity and conversion use integer fields and ``make_date``/``last_day`` on
+DATE values: no formatter per row, and the result does not depend on the
+session time zone.
+"""
 
 from __future__ import annotations
 
@@ -15,34 +20,36 @@ def _c(v) -> Column:
     return v if isinstance(v, Column) else F.col(v)
 
 
+def _parts(s: Column):
+    def num(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).try_cast("int")
+    return num(1, 4), num(5, 2), num(7, 2), num(9, 2), num(11, 2), num(13, 2)
+
+
 def compact_time_valid(text) -> Column:
     """True when ``text`` is exactly 14 digits forming a real calendar time."""
     s = _c(text)
-    day = F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd")
-    hh = F.substring(s, 9, 2).cast("int")
-    mm = F.substring(s, 11, 2).cast("int")
-    ss = F.substring(s, 13, 2).cast("int")
-    shape = s.rlike("^[0-9]{14}$")
-    return F.coalesce(
-        shape & day.isNotNull() & (hh <= 23) & (mm <= 59) & (ss <= 59), F.lit(False)
+    y, mo, d, hh, mi, ss = _parts(s)
+    month_ok = mo.between(1, 12)
+    first = F.make_date(y, F.when(month_ok, mo).otherwise(F.lit(1)), F.lit(1))
+    days = F.dayofmonth(F.last_day(first))
+    ok = (
+        s.rlike("^[0-9]{14}$") & month_ok & (d >= 1) & (d <= days)
+        & (hh <= 23) & (mi <= 59) & (ss <= 59)
     )
+    return F.coalesce(ok, F.lit(False))
 
 
-def relative_seconds(text, base: str = DEFAULT_BASE) -> Column:
-    """Seconds from ``base`` to the compact time ``text`` (negative before it).
-
-    Day arithmetic on DATE values keeps the result independent of the session
-    time zone.  Invalid text gives null.
-    """
+def seconds_unchecked(text, base: str = DEFAULT_BASE) -> Column:
+    """Relative seconds of a compact time already known to be valid."""
     s = _c(text)
     b = _dt.datetime.strptime(base, "%Y-%m-%d %H:%M:%S")
-    base_day = F.lit(b.date())
+    y, mo, d, hh, mi, ss = _parts(s)
+    days = F.date_diff(F.make_date(y, mo, d), F.lit(b.date())).cast("bigint")
     base_sec = b.hour * 3600 + b.minute * 60 + b.second
-    day = F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd")
-    secs = (
-        F.substring(s, 9, 2).cast("bigint") * 3600
-        + F.substring(s, 11, 2).cast("bigint") * 60
-        + F.substring(s, 13, 2).cast("bigint")
-    )
-    value = F.date_diff(day, base_day).cast("bigint") * 86400 + secs - F.lit(base_sec)
-    return F.when(compact_time_valid(s), value)
+    return days * 86400 + hh * 3600 + mi * 60 + ss - F.lit(base_sec)
+
+
+def relative_seconds(text, base: str = DEFAULT_BASE) -> Column:
+    """Seconds from ``base`` to the compact time ``text``; null when invalid."""
+    return F.when(compact_time_valid(text), seconds_unchecked(text, base))

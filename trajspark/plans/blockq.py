@@ -29,10 +29,9 @@ def build_store(spark: SparkSession, base_dir: str, file_filter=None, tag: str =
     """Build a block store from the lines of ``base_dir``: rejects go to a
     quarantine table, clean located samples to blocks, plus the manifest."""
     root = run_dir(spark, f"block_store_{tag}")
-    cls = ingest.classified(spark, base_dir, file_filter)
-    rejected_lines(cls).write.mode("overwrite").parquet(f"{root}/quarantine")
+    parsed = ingest.parse_to_tables(spark, base_dir, root, file_filter)
     cells = read_table(spark, base_dir, "space_cells")
-    store = B.write_block_store(ingest.clean(spark, base_dir, file_filter), cells, root)
+    store = B.write_block_store(dedupe_samples(parsed), cells, root)
     _STORES[(spark.sparkContext.applicationId, base_dir, tag)] = store
     return store
 

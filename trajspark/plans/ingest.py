@@ -11,7 +11,9 @@ from trajspark.operators.ordinal import add_ordinal
 from trajspark.operators.samples import dedupe_samples, record_text, unpivot_flags
 from trajspark.plans.sql_common import GPS_CTES, REC_SQL, SAMPLE_COLS
 from trajspark.session import run_dir
-from trajspark.sources.gps_lines import SAMPLE_COLUMNS, classify_lines, rejected_lines, valid_samples
+from trajspark.sources.gps_lines import (
+    SAMPLE_COLUMNS, classify_lines, parse_valid, rejected_lines, valid_samples,
+)
 from trajspark.sources.tables import read_table
 
 # Root space of the data: lon 115.75..117.2, lat 39.5..40.5.
@@ -29,7 +31,21 @@ def classified(spark: SparkSession, base_dir: str, file_filter=None) -> DataFram
 
 def samples(spark: SparkSession, base_dir: str, file_filter=None) -> DataFrame:
     """Valid samples of all lines (repeats kept)."""
-    return valid_samples(classified(spark, base_dir, file_filter))
+    lines = read_table(spark, base_dir, "gps_lines")
+    if file_filter is not None:
+        lines = lines.where(file_filter)
+    return parse_valid(
+        lines, read_table(spark, base_dir, "taxi_map"), read_table(spark, base_dir, "space_cells")
+    )
+
+
+def parse_to_tables(spark: SparkSession, base_dir: str, out: str, file_filter=None) -> DataFrame:
+    """Parse every line once into ``out/parsed``, write the rejects to
+    ``out/quarantine``, and return the valid samples read back."""
+    classified(spark, base_dir, file_filter).write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    rejected_lines(parsed).write.parquet(f"{out}/quarantine")
+    return valid_samples(parsed)
 
 
 def clean(spark: SparkSession, base_dir: str, file_filter=None) -> DataFrame:
@@ -44,13 +60,7 @@ def parse_gps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse lines once, write rejects to a quarantine table and samples to a
     samples table, and return the samples read back."""
     out = run_dir(spark, "parse_gps")
-    cls = classified(spark, base_dir).withColumn(
-        "status", F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
-    )
-    cls.write.partitionBy("status").parquet(f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    rejected_lines(parsed.where(F.col("status") == "rejected")).write.parquet(f"{out}/quarantine")
-    valid_samples(parsed.where(F.col("status") == "valid")).write.parquet(f"{out}/samples")
+    parse_to_tables(spark, base_dir, out).write.parquet(f"{out}/samples")
     return spark.read.parquet(f"{out}/samples").select(*SAMPLE_COLUMNS)
 
 

@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajspark.functions.timefmt import DEFAULT_BASE, compact_time_valid, relative_seconds
+from trajspark.functions.timefmt import (
+    DEFAULT_BASE, compact_time_valid, relative_seconds, seconds_unchecked,
+)
 from trajspark.operators.locate import locate_cells
 from trajspark.session import broadcast_if_small
 
@@ -56,49 +58,58 @@ def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).drop("_parts")
 
 
-def classify_lines(
-    lines: DataFrame,
-    taxi_map: DataFrame,
-    cells: DataFrame,
-    base: str = DEFAULT_BASE,
-) -> DataFrame:
-    """All lines with ``reason`` (null when valid) and the typed sample columns.
+def with_ids(lines: DataFrame, taxi_map: DataFrame) -> DataFrame:
+    """Cleaned fields of each line joined with the dense taxi id (null when unknown).
 
-    ``lines`` needs ``line_id``, ``file`` and ``line``; ``taxi_map`` needs
-    ``raw_id`` and ``dense_id``; ``cells`` needs ``cell_id, x1, y1, x2, y2``.
-    The id map joins as a broadcast when its size is proven small, else as a
-    shuffle join.  Cell lookup is a grid-key hash join (see ``locate_cells``).
+    A scan narrower than the cluster (a few large row groups) is spread round
+    robin first, since the field checks are the costly part of ingest.
     """
-    fields = split_fields(lines.select("line_id", "file", "line"))
+    spark = lines.sparkSession
+    lines = lines.select("line_id", "file", "line")
+    width = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < width:
+        lines = lines.repartition(width)
     ids = broadcast_if_small(
         taxi_map.select(F.col("raw_id").alias("f_id"), F.col("dense_id").alias("taxi_id"))
     )
-    joined = fields.join(ids, on="f_id", how="left")
+    return split_fields(lines).join(ids, on="f_id", how="left")
 
-    time_ok = compact_time_valid("f_time") & compact_time_valid("f_end")
+
+def _checks() -> dict[str, Column]:
     number_ok = F.lit(True)
     for n in ("f_lon", "f_lat", "f_speed", "f_angle"):
         number_ok = number_ok & F.coalesce(F.col(n).rlike(_DECIMAL), F.lit(False))
     flag_ok = _flag_ok(F.col("f_a1"), 3) & _flag_ok(F.col("f_a2"), 1) & _flag_ok(F.col("f_a3"), 1)
-    reason = (
-        F.when(F.col("line").isNull(), "null")
-        .when(F.col("n_fields") != 10, "arity")
-        .when(~time_ok, "time")
-        .when(F.col("taxi_id").isNull(), "id")
-        .when(~number_ok, "number")
-        .when(~F.coalesce(flag_ok, F.lit(False)), "flag")
-    )
-    rest_ok = (
-        F.col("line").isNotNull() & (F.col("n_fields") == 10) & time_ok & number_ok
-        & F.coalesce(flag_ok, F.lit(False))
-    )
-    typed = joined.select(
-        "line_id", "file", "f_id",
-        reason.alias("reason"),
-        F.coalesce(rest_ok, F.lit(False)).alias("rest_ok"),
-        "taxi_id",
-        relative_seconds("f_time", base).alias("t"),
-        relative_seconds("f_end", base).alias("end_t"),
+    return {
+        "null": F.col("line").isNotNull(),
+        "arity": F.coalesce(F.col("n_fields") == 10, F.lit(False)),
+        "time": compact_time_valid("f_time") & compact_time_valid("f_end"),
+        "id": F.col("taxi_id").isNotNull(),
+        "number": number_ok,
+        "flag": F.coalesce(flag_ok, F.lit(False)),
+    }
+
+
+def _all(checks: dict[str, Column], skip: tuple = ()) -> Column:
+    out = F.lit(True)
+    for name in REASONS:
+        if name not in skip:
+            out = out & checks[name]
+    return out
+
+
+def _reason(checks: dict[str, Column]) -> Column:
+    expr = None
+    for name in REASONS:
+        expr = (F.when(~checks[name], name) if expr is None else expr.when(~checks[name], name))
+    return expr
+
+
+def _typed(base: str, checked: bool) -> list[Column]:
+    secs = seconds_unchecked if checked else relative_seconds
+    return [
+        secs("f_time", base).alias("t"),
+        secs("f_end", base).alias("end_t"),
         _try("f_lon", "double").alias("lon"),
         _try("f_lat", "double").alias("lat"),
         _try(_try("f_speed", "double"), "int").alias("speed"),
@@ -106,13 +117,51 @@ def classify_lines(
         _try("f_a1", "int").alias("a1"),
         _try("f_a2", "int").alias("a2"),
         _try("f_a3", "int").alias("a3"),
+    ]
+
+
+def parse_valid(lines: DataFrame, taxi_map: DataFrame, cells: DataFrame,
+                base: str = DEFAULT_BASE) -> DataFrame:
+    """Samples of the lines that pass every rule (the fast path: checks run once,
+    typed values are computed only for passing lines).
+
+    The filter is one CASE over the fields and the joined id, so the optimizer
+    keeps it above the join instead of splitting it into per-field predicates
+    that would repeat the field split below.
+    """
+    ok = with_ids(lines, taxi_map).where(_reason(_checks()).isNull())
+    typed = ok.select("line_id", "taxi_id", *_typed(base, checked=True))
+    return locate_cells(typed, cells).select(*SAMPLE_COLUMNS)
+
+
+def rejected(lines: DataFrame, taxi_map: DataFrame) -> DataFrame:
+    """Quarantine rows of the lines failing a rule: line id, file, first failing rule."""
+    checks = _checks()
+    bad = with_ids(lines, taxi_map).where(_reason(checks).isNotNull())
+    return bad.select("line_id", "file", _reason(checks).alias("reason"))
+
+
+def classify_lines(
+    lines: DataFrame,
+    taxi_map: DataFrame,
+    cells: DataFrame,
+    base: str = DEFAULT_BASE,
+) -> DataFrame:
+    """All lines with ``reason`` (null when valid), ``rest_ok`` (every rule but
+    the id lookup holds) and the typed sample columns (null where invalid)."""
+    checks = _checks()
+    typed = with_ids(lines, taxi_map).select(
+        "line_id", "file", "f_id",
+        _reason(checks).alias("reason"),
+        _all(checks, skip=("id",)).alias("rest_ok"),
+        "taxi_id",
+        *_typed(base, checked=False),
     )
     valid = F.col("reason").isNull()
-    located = locate_cells(
+    return locate_cells(
         typed, cells,
         x=F.when(valid, F.col("lon")), y=F.when(valid, F.col("lat")),
     )
-    return located
 
 
 def valid_samples(classified: DataFrame) -> DataFrame:
