@@ -51,3 +51,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     join (with AQE skew handling) instead.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a batch scan that has fewer partitions than the cluster has cores.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small table stored as one or two row groups would otherwise keep all the
+    per-row parsing in one or two tasks.
+    """
+    if df.isStreaming:
+        return df
+    width = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(width) if df.rdd.getNumPartitions() < width else df

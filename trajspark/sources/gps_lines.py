@@ -25,7 +25,7 @@ from trajspark.functions.timefmt import (
     DEFAULT_BASE, compact_time_valid, relative_seconds, seconds_unchecked,
 )
 from trajspark.operators.locate import locate_cells
-from trajspark.session import broadcast_if_small
+from trajspark.session import broadcast_if_small, spread_narrow
 
 REASONS = ("null", "arity", "time", "id", "number", "flag")
 
@@ -64,11 +64,7 @@ def with_ids(lines: DataFrame, taxi_map: DataFrame) -> DataFrame:
     A scan narrower than the cluster (a few large row groups) is spread round
     robin first, since the field checks are the costly part of ingest.
     """
-    spark = lines.sparkSession
-    lines = lines.select("line_id", "file", "line")
-    width = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < width:
-        lines = lines.repartition(width)
+    lines = spread_narrow(lines.select("line_id", "file", "line"))
     ids = broadcast_if_small(
         taxi_map.select(F.col("raw_id").alias("f_id"), F.col("dense_id").alias("taxi_id"))
     )

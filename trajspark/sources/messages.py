@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trajspark.functions.keys import region_key
 from trajspark.operators.locate import locate_cells
+from trajspark.session import spread_narrow
 
 _INT = r"-?[0-9]+"
 _DEC = r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
@@ -26,28 +27,27 @@ MESSAGE_COLUMNS = ("msg_id", "received_at", "t", "taxi_id", "lo", "la", "s", "ce
 def classify_messages(msgs: DataFrame, cells: DataFrame) -> DataFrame:
     """All messages with ``valid`` and, for valid ones, the typed, located fields."""
     line = F.coalesce(F.col("line"), F.lit(""))
-    ok = line.rlike(MESSAGE_PATTERN)
+    halves = F.split(line, "\t", 2)
+    fields = F.split(F.get(halves, 1), ",", -1)
 
+    # Fields are cut without the pattern guard; rows failing the pattern are
+    # marked invalid below and their typed values are never used.
     def part(i: int):
-        return F.when(ok, F.regexp_extract(line, MESSAGE_PATTERN, i))
+        return F.get(halves, 0) if i == 0 else F.get(fields, i - 1)
 
-    typed = msgs.select(
+    typed = spread_narrow(msgs).select(
         "msg_id", "received_at", "line",
-        part(1).try_cast("bigint").alias("t"),
-        part(2).try_cast("bigint").alias("taxi_id"),
-        part(3).try_cast("double").cast("float").alias("lo"),
-        part(6).try_cast("double").cast("float").alias("la"),
-        part(9).try_cast("int").alias("s"),
-    )
-    typed = typed.withColumn(
-        "valid", ok & F.col("t").isNotNull() & F.col("taxi_id").isNotNull() & F.col("s").isNotNull()
-        & F.col("lo").isNotNull() & F.col("la").isNotNull()
-    )
-    located = locate_cells(
-        typed, cells,
-        x=F.when(F.col("valid"), F.col("lo").cast("double")),
-        y=F.when(F.col("valid"), F.col("la").cast("double")),
+        part(0).try_cast("bigint").alias("t"),
+        part(1).try_cast("bigint").alias("taxi_id"),
+        part(2).try_cast("double").cast("float").alias("lo"),
+        part(3).try_cast("double").cast("float").alias("la"),
+        part(4).try_cast("int").alias("s"),
     )
+    typed_ok = F.lit(True)
+    for c in ("t", "taxi_id", "lo", "la", "s"):
+        typed_ok = typed_ok & F.col(c).isNotNull()
+    typed = typed.withColumn("valid", line.rlike(MESSAGE_PATTERN) & typed_ok)
+    located = locate_cells(typed, cells, x=F.col("lo").cast("double"), y=F.col("la").cast("double"))
     return located.withColumn("region", region_key("cell_id", "taxi_id", 7))
 
 
