@@ -34,12 +34,17 @@ def stamp_in_name_order(spark: SparkSession, folder: str) -> int:
     return len(names)
 
 
-def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int = 8) -> int:
-    """Write ``df`` as about ``n_files`` Parquet files ascending in ``order_col``."""
+def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int = 8,
+                   mode: str = "errorifexists") -> int:
+    """Write ``df`` as about ``n_files`` Parquet files ascending in ``order_col``.
+
+    With ``mode="append"`` a later delivery adds files to a staged folder; a
+    running or restarted stream picks up only the new ones.
+    """
     (
         df.repartitionByRange(n_files, order_col)
         .sortWithinPartitions(order_col)
-        .write.parquet(folder)
+        .write.mode(mode).parquet(folder)
     )
     return stamp_in_name_order(df.sparkSession, folder)
 
