@@ -23,7 +23,7 @@ JOBS = {
     trajq: ["build_trajectories", "trajectory_bounds", "delta_encode", "delta_round_trip", "flags_pack",
             "flags_unpack", "time_index_range", "trajectory_range_indexes", "segments", "segments_between",
             "time_slices", "byte_chunks"],
-    cellq: ["validate_windows", "window_geometry", "cells_in_window", "locate_probes", "check_cells",
+    cellq: ["validate_windows", "window_geometry", "cells_in_window", "locate_probes", "nearest_probe_cells", "check_cells",
             "store_region_cells", "scan_store_keys"],
     streamq: ["parse_messages", "upsert_messages_batch", "stream_ingest_positions", "stream_region_counts",
               "stream_unlocated", "stream_slow_messages", "stream_id_counts", "stream_replay"],
@@ -43,7 +43,7 @@ def test_matches_sql(spark, module, name):
 
 ODD = ["parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
        "st_query", "blocks_in_window", "blocks_at_point", "segments", "flags_unpack",
-       "validate_windows", "check_cells", "parse_messages", "upsert_messages_batch", "scan_store_keys"]
+       "validate_windows", "check_cells", "nearest_probe_cells", "parse_messages", "upsert_messages_batch", "scan_store_keys"]
 ODD_CASES = [(m, n) for m, names in JOBS.items() for n in names if n in ODD]
 
 

@@ -176,3 +176,35 @@ def test_greedy_chunks_match_sequential_rule(spark):
         got = {(r["key"], r["chunk"]): (r["n"], r["size"], r["begin_t"], r["end_t"])
                for r in greedy_chunks(df, "k", ["o"], "size", "t", threshold, num_partitions=13).collect()}
         assert got == _greedy(rows, threshold)
+
+
+def _nearest_brute(points, cells, k):
+    out = {}
+    for pid, x, y in points:
+        if any(v is None or v != v or abs(v) == float("inf") for v in (x, y)):
+            continue
+        d = []
+        for cid, x1, y1, x2, y2 in cells:
+            dx, dy = max(x1 - x, 0.0, x - x2), max(y1 - y, 0.0, y - y2)
+            d.append(((dx * dx + dy * dy) ** 0.5, cid))
+        out[pid] = [c for _, c in sorted(d)[:k]]
+    return out
+
+
+def test_nearest_cells_equal_brute_force(spark):
+    from trajspark.operators.nearest import nearest_cells
+
+    rng = random.Random(7)
+    cells = CELLS + [(10 + i, 3.0 + i, 3.0, 3.25 + i, 3.5) for i in range(6)]
+    # Points inside, on edges and corners, far outside the cells, and unusable ones.
+    points = [(i, rng.uniform(-2.0, 10.0), rng.uniform(-2.0, 6.0)) for i in range(60)]
+    points += [(100, 1.0, 1.0), (101, 1.5, 1.5), (102, -50.0, 80.0), (103, 2.0, 0.0),
+               (104, float("nan"), 0.5), (105, None, 0.5), (106, float("inf"), 1.0)]
+    pdf = spark.createDataFrame(points, "probe_id bigint, lon double, lat double")
+    cdf = spark.createDataFrame(cells, "cell_id bigint, x1 double, y1 double, x2 double, y2 double")
+    for k in (1, 3, 20):
+        got = {}
+        for r in nearest_cells(pdf, cdf, k).collect():
+            got.setdefault(r["probe_id"], []).append((r["rank"], r["cell_id"]))
+        got = {p: [c for _, c in sorted(v)] for p, v in got.items()}
+        assert got == _nearest_brute(points, cells, k)

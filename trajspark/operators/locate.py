@@ -45,6 +45,12 @@ class Grid:
         inside = (kx >= 0) & (kx < self.nx) & (ky >= 0) & (ky < self.ny)
         return F.when(inside, kx * self.ny + ky).cast("bigint")
 
+    def coarser(self, level: int) -> "Grid":
+        """The grid whose keys each cover 2^level by 2^level keys of this one."""
+        f = 1 << level
+        return Grid(self.x0, self.y0, self.dx * f, self.dy * f,
+                    -(-self.nx // f), -(-self.ny // f))
+
 
 def grid_for(cells: DataFrame, max_side: int = MAX_SIDE) -> Grid:
     """Choose a grid over the cells' bounding box, fine enough for the smallest cell."""
@@ -67,15 +73,21 @@ def grid_for(cells: DataFrame, max_side: int = MAX_SIDE) -> Grid:
                 (row["ye"] - row["y0"]) / ny, nx, ny)
 
 
-def grid_index(cells: DataFrame, grid: Grid) -> DataFrame:
-    """One row per (grid key, cell overlapping that key)."""
-    def span(lo: Column, hi: Column, origin: float, step: float, n: int):
-        a = F.floor((lo - F.lit(origin)) / F.lit(step))
-        b = F.floor((hi - F.lit(origin)) / F.lit(step))
-        return F.greatest(a, F.lit(0)).cast("int"), F.least(b, F.lit(n - 1)).cast("int")
+def key_span(lo: Column, hi: Column, origin: float, step: float, n: int):
+    """First and last grid column (or row) overlapped by the closed range [lo, hi]."""
+    a = F.floor((lo - F.lit(origin)) / F.lit(step))
+    b = F.floor((hi - F.lit(origin)) / F.lit(step))
+    return F.greatest(a, F.lit(0)).cast("int"), F.least(b, F.lit(n - 1)).cast("int")
+
 
-    ax, bx = span(F.col("x1"), F.col("x2"), grid.x0, grid.dx, grid.nx)
-    ay, by = span(F.col("y1"), F.col("y2"), grid.y0, grid.dy, grid.ny)
+def grid_index(cells: DataFrame, grid: Grid, keep_span: bool = False) -> DataFrame:
+    """One row per (grid key, cell overlapping that key).
+
+    With ``keep_span`` the first column and row of the cell's key range are
+    kept as ``_cax`` and ``_cay``.
+    """
+    ax, bx = key_span(F.col("x1"), F.col("x2"), grid.x0, grid.dx, grid.nx)
+    ay, by = key_span(F.col("y1"), F.col("y2"), grid.y0, grid.dy, grid.ny)
     return (
         cells.where(is_valid(Rect.of()))
         .select("cell_id", "x1", "y1", "x2", "y2",
@@ -88,6 +100,7 @@ def grid_index(cells: DataFrame, grid: Grid) -> DataFrame:
             F.col("cell_id").alias("_cell_id"),
             F.col("x1").alias("_cx1"), F.col("y1").alias("_cy1"),
             F.col("x2").alias("_cx2"), F.col("y2").alias("_cy2"),
+            *([F.col("ax").alias("_cax"), F.col("ay").alias("_cay")] if keep_span else []),
         )
     )
 
