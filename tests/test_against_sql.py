@@ -53,3 +53,15 @@ def test_odd_dataset(spark, module, name):
     if not os.path.isdir(base):
         pytest.skip("no odd dataset")
     assert_same(getattr(module, name)(spark, base), duck(base), _sql(module, name))
+
+
+def test_parse_tables_keep_rejects_apart(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.01")
+    out = str(tmp_path / "parse")
+    samples = ingest.parse_to_tables(spark, base, out)
+    con = duck(base)
+    assert_same(samples.select(*ingest.SAMPLE_COLUMNS), con, ingest.PARSE_GPS_SQL)
+    rejects = ingest.quarantine(spark, out).groupBy("file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    assert_same(rejects, con, ingest.LINE_ERROR_COUNTS_SQL)

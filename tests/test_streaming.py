@@ -58,3 +58,12 @@ def test_replay_delivers_seconds_in_order(spark):
     assert [r["seq"] for r in rows] == list(range(len(rows)))
     assert all(a["t"] < b["t"] for a, b in zip(rows, rows[1:]))
     assert sum(r["n"] for r in rows) == sum(len(r["recs"]) for r in rows)
+
+
+def test_parse_messages_keeps_malformed_apart(spark, tmp_path):
+    base = data_dir("sf0.01")
+    out = str(tmp_path / "messages")
+    good = streamq.parse_messages_to_tables(spark, base, out)
+    bad = streamq.message_quarantine(spark, out)
+    assert good.count() + bad.count() == read_table(spark, base, "stream_msgs").count()
+    assert bad.join(good, "msg_id").isEmpty()

@@ -40,12 +40,19 @@ def samples(spark: SparkSession, base_dir: str, file_filter=None) -> DataFrame:
 
 
 def parse_to_tables(spark: SparkSession, base_dir: str, out: str, file_filter=None) -> DataFrame:
-    """Parse every line once into ``out/parsed``, write the rejects to
-    ``out/quarantine``, and return the valid samples read back."""
-    classified(spark, base_dir, file_filter).write.parquet(f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    rejected_lines(parsed).write.parquet(f"{out}/quarantine")
-    return valid_samples(parsed)
+    """Parse every line once into ``out/parsed``, partitioned by ``kind``:
+    ``kind=sample`` holds the valid samples, ``kind=reject`` the quarantine
+    rows (line id, file, reason).  One pass writes both; each reader prunes to
+    its partition.  Returns the valid samples read back."""
+    c = classified(spark, base_dir, file_filter)
+    kind = F.when(F.col("reason").isNull(), F.lit("sample")).otherwise(F.lit("reject"))
+    c.withColumn("kind", kind).write.partitionBy("kind").parquet(f"{out}/parsed")
+    return valid_samples(spark.read.parquet(f"{out}/parsed").where(F.col("kind") == "sample"))
+
+
+def quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected lines of a ``parse_to_tables`` run."""
+    return rejected_lines(spark.read.parquet(f"{out}/parsed").where(F.col("kind") == "reject"))
 
 
 def clean(spark: SparkSession, base_dir: str, file_filter=None) -> DataFrame:
@@ -57,11 +64,10 @@ def clean(spark: SparkSession, base_dir: str, file_filter=None) -> DataFrame:
 
 
 def parse_gps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parse lines once, write rejects to a quarantine table and samples to a
-    samples table, and return the samples read back."""
+    """Parse lines once into a table holding the samples and, apart from
+    them, the rejected lines; return the samples read back."""
     out = run_dir(spark, "parse_gps")
-    parse_to_tables(spark, base_dir, out).write.parquet(f"{out}/samples")
-    return spark.read.parquet(f"{out}/samples").select(*SAMPLE_COLUMNS)
+    return parse_to_tables(spark, base_dir, out).select(*SAMPLE_COLUMNS)
 
 
 PARSE_GPS_SQL = f"WITH {GPS_CTES} SELECT {SAMPLE_COLS} FROM gl_samples"

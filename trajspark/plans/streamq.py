@@ -60,14 +60,23 @@ def _message_stream(spark: SparkSession, base_dir: str, out: str, files_per_trig
     return classify_messages(raw, read_table(spark, base_dir, "space_cells"))
 
 
+def parse_messages_to_tables(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Parse the messages once into ``out/parsed``, partitioned by ``kind``;
+    the malformed ones (``kind=malformed``) are the quarantine, read apart by
+    partition pruning.  Returns the valid messages read back."""
+    kind = F.when(F.col("valid"), F.lit("message")).otherwise(F.lit("malformed"))
+    _messages(spark, base_dir).withColumn("kind", kind).write.partitionBy("kind").parquet(f"{out}/parsed")
+    return valid_messages(spark.read.parquet(f"{out}/parsed").where(F.col("kind") == "message"))
+
+
 def parse_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid messages, located and keyed; malformed ones go to a quarantine table."""
-    out = run_dir(spark, "parse_messages")
-    cls = _messages(spark, base_dir)
-    cls.write.parquet(f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    malformed_messages(parsed.where(~F.col("valid"))).write.parquet(f"{out}/quarantine")
-    return valid_messages(parsed.where(F.col("valid")))
+    """Valid messages, located and keyed; malformed ones are kept apart as a quarantine."""
+    return parse_messages_to_tables(spark, base_dir, run_dir(spark, "parse_messages"))
+
+
+def message_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The malformed messages of a ``parse_messages`` run folder."""
+    return malformed_messages(spark.read.parquet(f"{out}/parsed").where(F.col("kind") == "malformed"))
 
 
 PARSE_MESSAGES_SQL = f"""WITH {MSG_CTES}

@@ -46,7 +46,7 @@ def classify_messages(msgs: DataFrame, cells: DataFrame) -> DataFrame:
     typed_ok = F.lit(True)
     for c in ("t", "taxi_id", "lo", "la", "s"):
         typed_ok = typed_ok & F.col(c).isNotNull()
-    typed = typed.withColumn("valid", line.rlike(MESSAGE_PATTERN) & typed_ok)
+    typed = typed.withColumn("valid", F.coalesce(line.rlike(MESSAGE_PATTERN) & typed_ok, F.lit(False)))
     located = locate_cells(typed, cells, x=F.col("lo").cast("double"), y=F.col("la").cast("double"))
     return located.withColumn("region", region_key("cell_id", "taxi_id", 7))
 
