@@ -11,16 +11,19 @@ SAMPLE_KEY = ("taxi_id", "t", "lon", "lat")
 def dedupe_samples(samples: DataFrame, key=SAMPLE_KEY, keep_min: str = "line_id") -> DataFrame:
     """One row per ``key``: the row with the smallest ``keep_min``.
 
-    Written as an aggregate of ``min(struct(keep_min, ...))`` so Spark combines
-    map-side before the shuffle; a heavily repeated key never gathers its
-    copies in one place.
+    ``keep_min`` must be unique and not null.  Each other column is taken
+    with ``min_by(column, keep_min)``, so all columns come from the same row.
+    The buffers are fixed-width, so Spark plans a code-generated hash
+    aggregate that combines map-side before the shuffle; a heavily repeated
+    key never gathers its copies in one place, and nothing is sorted.
     """
     key = list(key)
     rest = [c for c in samples.columns if c not in key and c != keep_min]
-    agg = samples.groupBy(*key).agg(F.min(F.struct(keep_min, *rest)).alias("_r"))
-    return agg.select(*[
-        F.col(f"_r.{c}").alias(c) if c not in key else F.col(c) for c in samples.columns
-    ])
+    agg = samples.groupBy(*key).agg(
+        F.min(keep_min).alias(keep_min),
+        *[F.min_by(c, keep_min).alias(c) for c in rest],
+    )
+    return agg.select(*samples.columns)
 
 
 def fixed6(c) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajspark.functions.timefmt import (
-    DEFAULT_BASE, compact_time_valid, relative_seconds, seconds_unchecked,
+    DEFAULT_BASE, TIME_PARTS, compact_number, parts_of_number, parts_valid, seconds_of_parts,
 )
 from trajspark.operators.locate import locate_cells
 from trajspark.session import broadcast_if_small, spread_narrow
@@ -39,14 +39,6 @@ _FIELD_NAMES = ("f_time", "f_id", "f_lon", "f_lat", "f_speed", "f_angle",
                 "f_a1", "f_a2", "f_a3", "f_end")
 
 
-def _try(c, type_name: str) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).try_cast(type_name)
-
-
-def _flag_ok(field: Column, top: int) -> Column:
-    return field.rlike("^[0-9]+$") & (_try(field, "int").between(0, top))
-
-
 def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the cleaned field count ``n_fields`` and the ten trimmed fields."""
     cleaned = F.regexp_replace(F.col(line_col), "\r$", "")
@@ -58,28 +50,62 @@ def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).drop("_parts")
 
 
+def _decimal(field: str) -> Column:
+    return F.when(F.col(field).rlike(_DECIMAL), F.col(field).try_cast("double"))
+
+
+def _digits(field: str) -> Column:
+    return F.when(F.col(field).rlike("^[0-9]+$"), F.col(field).try_cast("int"))
+
+
+_T = [f"_t_{p}" for p in TIME_PARTS]
+_E = [f"_e_{p}" for p in TIME_PARTS]
+
+
+def parse_fields(fields: DataFrame) -> DataFrame:
+    """Each field read once into its value, null where its text does not
+    have the field's form: the six parts of both 14-digit times
+    (``_t_year``.., ``_e_year``..), ``_lon``, ``_lat``, ``_speed``, ``_angle``
+    (decimals), ``_a1``.. ``_a3`` (digit strings)."""
+    numbers = fields.select(
+        "line_id", "file", "line", "n_fields", "f_id",
+        compact_number(F.col("f_time")).alias("_tn"), compact_number(F.col("f_end")).alias("_en"),
+        _decimal("f_lon").alias("_lon"), _decimal("f_lat").alias("_lat"),
+        _decimal("f_speed").alias("_speed"), _decimal("f_angle").alias("_angle"),
+        _digits("f_a1").alias("_a1"), _digits("f_a2").alias("_a2"), _digits("f_a3").alias("_a3"),
+    )
+    return numbers.select(
+        "*",
+        *[c.alias(n) for c, n in zip(parts_of_number("_tn"), _T)],
+        *[c.alias(n) for c, n in zip(parts_of_number("_en"), _E)],
+    ).drop("_tn", "_en")
+
+
 def with_ids(lines: DataFrame, taxi_map: DataFrame) -> DataFrame:
-    """Cleaned fields of each line joined with the dense taxi id (null when unknown).
+    """Parsed fields of each line joined with the dense taxi id (null when unknown).
 
     A scan narrower than the cluster (a few large row groups) is spread round
-    robin first, since the field checks are the costly part of ingest.
+    robin first, since the field parsing is the costly part of ingest.  The
+    fields are parsed below the join, so every rule and every typed value
+    afterwards reads a finished column: each text is parsed once per line and
+    the generated code stays small enough for the JIT compiler.
     """
     lines = spread_narrow(lines.select("line_id", "file", "line"))
     ids = broadcast_if_small(
         taxi_map.select(F.col("raw_id").alias("f_id"), F.col("dense_id").alias("taxi_id"))
     )
-    return split_fields(lines).join(ids, on="f_id", how="left")
+    return parse_fields(split_fields(lines)).join(ids, on="f_id", how="left")
 
 
 def _checks() -> dict[str, Column]:
     number_ok = F.lit(True)
-    for n in ("f_lon", "f_lat", "f_speed", "f_angle"):
-        number_ok = number_ok & F.coalesce(F.col(n).rlike(_DECIMAL), F.lit(False))
-    flag_ok = _flag_ok(F.col("f_a1"), 3) & _flag_ok(F.col("f_a2"), 1) & _flag_ok(F.col("f_a3"), 1)
+    for n in ("_lon", "_lat", "_speed", "_angle"):
+        number_ok = number_ok & F.col(n).isNotNull()
+    flag_ok = (F.col("_a1").between(0, 3) & F.col("_a2").between(0, 1) & F.col("_a3").between(0, 1))
     return {
         "null": F.col("line").isNotNull(),
         "arity": F.coalesce(F.col("n_fields") == 10, F.lit(False)),
-        "time": compact_time_valid("f_time") & compact_time_valid("f_end"),
+        "time": parts_valid(_T) & parts_valid(_E),
         "id": F.col("taxi_id").isNotNull(),
         "number": number_ok,
         "flag": F.coalesce(flag_ok, F.lit(False)),
@@ -102,17 +128,20 @@ def _reason(checks: dict[str, Column]) -> Column:
 
 
 def _typed(base: str, checked: bool) -> list[Column]:
-    secs = seconds_unchecked if checked else relative_seconds
+    def secs(parts: list[str]) -> Column:
+        v = seconds_of_parts(parts, base)
+        return v if checked else F.when(parts_valid(parts), v)
+
     return [
-        secs("f_time", base).alias("t"),
-        secs("f_end", base).alias("end_t"),
-        _try("f_lon", "double").alias("lon"),
-        _try("f_lat", "double").alias("lat"),
-        _try(_try("f_speed", "double"), "int").alias("speed"),
-        _try(_try("f_angle", "double"), "int").alias("angle"),
-        _try("f_a1", "int").alias("a1"),
-        _try("f_a2", "int").alias("a2"),
-        _try("f_a3", "int").alias("a3"),
+        secs(_T).alias("t"),
+        secs(_E).alias("end_t"),
+        F.col("_lon").alias("lon"),
+        F.col("_lat").alias("lat"),
+        F.col("_speed").try_cast("int").alias("speed"),
+        F.col("_angle").try_cast("int").alias("angle"),
+        F.col("_a1").alias("a1"),
+        F.col("_a2").alias("a2"),
+        F.col("_a3").alias("a3"),
     ]
 
 
@@ -121,9 +150,8 @@ def parse_valid(lines: DataFrame, taxi_map: DataFrame, cells: DataFrame,
     """Samples of the lines that pass every rule (the fast path: checks run once,
     typed values are computed only for passing lines).
 
-    The filter is one CASE over the fields and the joined id, so the optimizer
-    keeps it above the join instead of splitting it into per-field predicates
-    that would repeat the field split below.
+    The filter is one CASE over the parsed fields and the joined id, so the
+    optimizer keeps it above the join.
     """
     ok = with_ids(lines, taxi_map).where(_reason(_checks()).isNull())
     typed = ok.select("line_id", "taxi_id", *_typed(base, checked=True))
@@ -144,7 +172,8 @@ def classify_lines(
     base: str = DEFAULT_BASE,
 ) -> DataFrame:
     """All lines with ``reason`` (null when valid), ``rest_ok`` (every rule but
-    the id lookup holds) and the typed sample columns (null where invalid)."""
+    the id lookup holds) and the typed sample columns (null where a field is
+    malformed)."""
     checks = _checks()
     typed = with_ids(lines, taxi_map).select(
         "line_id", "file", "f_id",
