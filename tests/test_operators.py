@@ -208,3 +208,23 @@ def test_nearest_cells_equal_brute_force(spark):
             got.setdefault(r["probe_id"], []).append((r["rank"], r["cell_id"]))
         got = {p: [c for _, c in sorted(v)] for p, v in got.items()}
         assert got == _nearest_brute(points, cells, k)
+
+
+def test_overlapping_cells_equal_brute_force(spark):
+    from trajspark.operators.locate import overlapping_cells
+
+    rng = random.Random(11)
+    rects = [(0, 0.5, 0.5, 1.0, 1.0), (1, 1.0, 0.0, 2.0, 1.0), (2, -5.0, -5.0, 50.0, 50.0),
+             (3, 1.2, 1.2, 1.3, 1.3), (4, 2.0, 0.0, 3.0, 1.0), (5, 10.0, 10.0, 11.0, 11.0),
+             (6, 0.999, 0.999, 1.001, 1.001)]
+    for i in range(7, 80):
+        x, y = rng.uniform(-0.5, 2.2), rng.uniform(-0.5, 2.2)
+        w, h = rng.choice([0.01, 0.2, 0.7, 3.0]), rng.choice([0.01, 0.3, 1.1])
+        rects.append((i, x, y, x + w, y + h))
+    df = spark.createDataFrame(rects, "window_id int, x1 double, y1 double, x2 double, y2 double")
+    got = sorted((r["window_id"], r["cell_id"]) for r in overlapping_cells(df, cells_df(spark)).collect())
+    want = sorted(
+        (i, c) for i, x1, y1, x2, y2 in rects for c, a1, b1, a2, b2 in CELLS
+        if x1 < a2 and a1 < x2 and y1 < b2 and b1 < y2
+    )
+    assert got == want

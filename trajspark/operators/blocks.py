@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trajspark.functions import geometry as G
 from trajspark.functions.keys import bucket
+from trajspark.operators.locate import overlapping_cells
 from trajspark.operators.ordinal import add_ordinal
 from trajspark.session import broadcast_if_small
 
@@ -145,16 +146,14 @@ def valid_windows(windows: DataFrame, need_time: bool = True) -> DataFrame:
 
 
 def window_cells(windows: DataFrame, cells: DataFrame) -> DataFrame:
-    """(window, cell) pairs whose rectangles overlap in the open sense.
+    """(window, cell) pairs whose rectangles overlap in the open sense, with
+    the cell corners as ``cx1 .. cy2``.
 
-    The cell table is a dimension table: it is broadcast after a size check
-    and windows stream past it.
+    A grid-key equi-join (``locate.overlapping_cells``): windows stream past
+    the broadcast cell index and each window meets only the cells of the few
+    keys it touches, never every cell.
     """
-    c = cells.select(
-        "cell_id", *[F.col(n).alias(f"c{n}") for n in ("x1", "y1", "x2", "y2")]
-    )
-    cond = G.intersects(G.Rect.of(), G.Rect.of("cx1", "cy1", "cx2", "cy2"))
-    return windows.join(broadcast_if_small(c), on=cond, how="inner")
+    return overlapping_cells(windows, cells)
 
 
 def _time_range(manifest: DataFrame):

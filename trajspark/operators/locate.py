@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trajspark.functions.geometry import Rect, contains_point, is_valid
+from trajspark.functions.geometry import Rect, contains_point, intersects, is_valid
 from trajspark.session import broadcast_if_small
 
 # Finest grid side; the index has at most MAX_SIDE^2 keys plus edge overlaps.
@@ -139,3 +139,84 @@ def locate_cells(
             .withColumnRenamed("_cx2", "cell_x2").withColumnRenamed("_cy2", "cell_y2")
         )
     return joined.drop("_px", "_py", "_pkey", "_gkey", "_cell_id", "_cx1", "_cy1", "_cx2", "_cy2")
+
+
+def _level_spans(lo_x: Column, hi_x: Column, lo_y: Column, hi_y: Column, grid: Grid, level: Column):
+    """Key columns and rows of a rectangle on the pyramid level given per row,
+    moved into the level's grid, plus the level's row count (for packing)."""
+    scale = F.pow(F.lit(2), level).cast("bigint")
+
+    def span(lo: Column, hi: Column, origin: float, step: float, n: int):
+        nj = F.floor((F.lit(n) + scale - 1) / scale)
+        width = F.lit(step) * scale
+
+        def clamp(v: Column) -> Column:
+            return F.least(F.greatest(v, F.lit(0)), nj - 1).cast("int")
+
+        return clamp(F.floor((lo - F.lit(origin)) / width)), clamp(F.floor((hi - F.lit(origin)) / width)), nj
+
+    ax, bx, _ = span(lo_x, hi_x, grid.x0, grid.dx, grid.nx)
+    ay, by, ny = span(lo_y, hi_y, grid.y0, grid.dy, grid.ny)
+    return ax, bx, ay, by, ny
+
+
+def _explode_keys(df: DataFrame, key: str) -> DataFrame:
+    return (
+        df.withColumn("_kx", F.explode(F.sequence("_ax", "_bx")))
+        .withColumn("_ky", F.explode(F.sequence("_ay", "_by")))
+        .withColumn(key, F.col("_kx").cast("bigint") * F.col("_ny") + F.col("_ky"))
+    )
+
+
+def overlapping_cells(rects: DataFrame, cells: DataFrame) -> DataFrame:
+    """All (rectangle, cell) pairs whose interiors overlap, as a grid-key equi-join.
+
+    ``rects`` needs valid ``x1, y1, x2, y2`` (x1 < x2, y1 < y2); the result is
+    every rectangle column plus ``cell_id, cx1, cy1, cx2, cy2``.
+
+    Each rectangle is keyed on the pyramid level (see ``Grid.coarser``) whose
+    keys are at least as wide and tall as the rectangle, so it touches at most
+    2 x 2 keys whatever its size.  The cells are listed under the keys they
+    overlap on every level (a dimension table, broadcast after a size check).
+    Two rectangles that overlap share a key on every level; a pair is kept
+    only at its lowest shared key, so it comes out once and nothing is
+    shuffled.  The exact open-overlap test stays as the residual predicate.
+    """
+    base = grid_for(cells)
+    top = max(base.nx, base.ny).bit_length()
+    c = cells.where(is_valid(Rect.of())).select(
+        F.col("cell_id").alias("_cell_id"), F.col("x1").alias("_cx1"), F.col("y1").alias("_cy1"),
+        F.col("x2").alias("_cx2"), F.col("y2").alias("_cy2"),
+    ).withColumn("_ilvl", F.explode(F.sequence(F.lit(0), F.lit(top))))
+    cax, cbx, cay, cby, cny = _level_spans(
+        F.col("_cx1"), F.col("_cx2"), F.col("_cy1"), F.col("_cy2"), base, F.col("_ilvl"))
+    index = _explode_keys(
+        c.select("*", cax.alias("_ax"), cbx.alias("_bx"), cay.alias("_ay"), cby.alias("_by"), cny.alias("_ny")),
+        "_gkey",
+    ).select("_ilvl", "_gkey", "_cell_id", "_cx1", "_cy1", "_cx2", "_cy2",
+             F.col("_ax").alias("_cax"), F.col("_ay").alias("_cay"))
+    index = broadcast_if_small(index)
+
+    def level_for(size: Column, step: float) -> Column:
+        return F.ceil(F.log2(size / F.lit(step)))
+
+    lvl = F.least(F.greatest(
+        level_for(F.col("x2") - F.col("x1"), base.dx), level_for(F.col("y2") - F.col("y1"), base.dy),
+        F.lit(0)), F.lit(top)).cast("int")
+    keyed = rects.withColumn("_lvl", lvl)
+    ax, bx, ay, by, ny = _level_spans(F.col("x1"), F.col("x2"), F.col("y1"), F.col("y2"), base, F.col("_lvl"))
+    keyed = _explode_keys(
+        keyed.select("*", ax.alias("_ax"), bx.alias("_bx"), ay.alias("_ay"), by.alias("_by"), ny.alias("_ny")),
+        "_wkey",
+    )
+    cell = Rect(F.col("_cx1"), F.col("_cy1"), F.col("_cx2"), F.col("_cy2"))
+    cond = (
+        (F.col("_lvl") == F.col("_ilvl")) & (F.col("_wkey") == F.col("_gkey"))
+        & (F.col("_kx") == F.greatest("_ax", "_cax")) & (F.col("_ky") == F.greatest("_ay", "_cay"))
+        & intersects(Rect.of(), cell)
+    )
+    return keyed.join(index, cond).select(
+        *rects.columns, F.col("_cell_id").alias("cell_id"),
+        F.col("_cx1").alias("cx1"), F.col("_cy1").alias("cy1"),
+        F.col("_cx2").alias("cx2"), F.col("_cy2").alias("cy2"),
+    )
