@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajspark.llm import exact_dedup, mixing, packing, sharding
+from trajspark.llm import exact_dedup, mixing, packing, sharding, warc
+from trajspark.session import run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +45,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The storage shard of every document, over 64 shards."""
     docs = table(spark, folder, "documents").select("doc_id")
     return sharding.place_on_shards(docs, [f"shard-{n:02d}" for n in range(64)])
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, read them back, and report each capture's payload and record type."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    captures = warc.assemble_captures(warc.read_archives(spark, path))
+    page_id = lambda metadata: F.regexp_extract(f"{metadata}.text", r"page-id: (-?\d+)", 1).cast("long")
+    return captures.select(
+        page_id("metadata").alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        page_id("origin").alias("refers_to"),
+    )
