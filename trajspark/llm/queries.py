@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajspark.llm import exact_dedup, mixing, packing, sharding, warc
+from trajspark.llm import exact_dedup, labelled, mixing, packing, quality, sharding, toxicity, warc
 from trajspark.session import run_dir
 
 
@@ -60,3 +60,21 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         page_id("origin").alias("refers_to"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that has seen the labels of two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.train(docs, table(spark, folder, "labels").where(labelled.fold(F.col("doc_id"), 3) != 1))
+    scores = toxicity.score_toxicity(docs, model, ["doc_id"])
+    held_out = labelled.fold(F.col("doc.doc_id"), 3) == 1
+    return scores.select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model that has seen the labels of four fifths of them."""
+    docs = table(spark, folder, "documents")
+    model = quality.train(docs, table(spark, folder, "labels").where(labelled.fold(F.col("doc_id"), 5) != 0))
+    scores = quality.score_quality(docs, model, ["doc_id"])
+    held_out = labelled.fold(F.col("doc.doc_id"), 5) == 0
+    return scores.select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
