@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajspark.llm import exact_dedup, labelled, mixing, packing, quality, sharding, toxicity, warc
+from trajspark.llm import exact_dedup, labelled, mixing, neighbours, packing, quality, sharding, toxicity, warc
 from trajspark.session import run_dir
 
 
@@ -78,3 +78,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score_quality(docs, model, ["doc_id"])
     held_out = labelled.fold(F.col("doc.doc_id"), 5) == 0
     return scores.select("doc.doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of every twentieth vector among all others."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
