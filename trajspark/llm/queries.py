@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajspark.llm import exact_dedup, labelled, mixing, neighbours, packing, quality, sharding, toxicity, warc
+from trajspark.llm import exact_dedup, labelled, mixing, near_dedup, neighbours, packing, quality, sharding, toxicity, warc
 from trajspark.session import run_dir
 
 
@@ -84,3 +84,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of every twentieth vector among all others."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    found = near_dedup.near_duplicates(table(spark, folder, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
