@@ -51,10 +51,12 @@ def mark_exact_copies(docs: DataFrame, carry: list[str], id_col: str = "doc_id",
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     crowds = F.broadcast(crowded_texts(docs, id_col, text_col))
-    text = normalised(F.col("text"))
-    rows = docs.select(
-        F.struct(*carry).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
-    ).withColumn("lead", F.substring(text, 1, LEAD))
+    rows = docs.select(F.struct(*carry).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if text_col in carry:
+        rows, text = rows.drop("text"), normalised(F.col("doc")[text_col])
+    else:
+        text = normalised(F.col("text"))
+    rows = rows.withColumn("lead", F.substring(text, 1, LEAD))
     dealt = (
         rows.join(crowds, F.xxhash64(text) == F.col("crowd"), "left")
         .withColumn("crowded", F.col("crowd").isNotNull())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajspark.llm import exact_dedup, labelled, mixing, near_dedup, neighbours, packing, quality, sharding, toxicity, warc
+from trajspark.llm import exact_dedup, labelled, language_model, mixing, near_dedup, neighbours, packing, quality, sharding, toxicity, warc
 from trajspark.session import run_dir
 
 
@@ -90,3 +90,14 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     found = near_dedup.near_duplicates(table(spark, folder, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model that has read six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = lambda id_col: labelled.fold(F.col(id_col), 7) == 2
+    model = language_model.train(docs.where(~held_out("doc_id")))
+    return language_model.score(docs, model, ["doc_id"]).select(
+        "doc.doc_id", held_out("doc.doc_id").alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
+    )
