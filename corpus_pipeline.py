@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from trajspark.llm.queries import table, tokenizer_file
+from trajspark.llm.queries import CLOSING, table, tokenizer_file
 from trajspark.llm.tables import settle
 
 TOXIC = 0.7
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in the training sequences."""
-    pieces = packing.pack_documents(docs, ["doc_id"], tokenizer_file())
+    pieces = packing.pack_documents(docs, ["doc_id"], tokenizer_file(), CLOSING)
     return pieces.select("doc.doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 

@@ -49,6 +49,19 @@ def test_odd_rows(odd_docs, tokenizer_file):
     check(odd_docs, pieces, tokenizer_file, 256)
 
 
+def test_words_are_encoded_as_in_their_text(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 5)
+    plain, texts = Tokenizer.from_file(tokenizer_file), [
+        "Stop. STOP! stop?! don't it's, it's. 12. 3,4; é. é, x\u2026. a\u0301.", "...", "$$$ a$$$ b|c| <|endoftext|>. <|endoftext|>", "", None,
+        "\u4e2d\u6587. a.b. (a). a.) A\u030a. i\u0307!", "stop. stop\x1c.",
+    ]
+    want = [plain.encode(x or "", add_special_tokens=False).ids for x in texts]
+    for closing in (b"", b".,;:!?|&%$#*"):
+        coder = packing.WordTokenizer(tokenizer_file, closing)
+        for _ in range(2):
+            assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == want
+
+
 def test_sources_keep_their_share(spark, tokenizer_file):
     rows = [(n, "river stone " * (1 + n % 9), "a" if n % 4 else "b") for n in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

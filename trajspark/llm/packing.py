@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,43 +25,60 @@ from trajspark.llm.tables import portions, running_total, settle, source_key
 SEQUENCE = 4096
 BLOCKS = 4096
 # Words whose tokens a worker remembers; later new words are encoded each time they come.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer whose tokens never span ASCII white space."""
+    """Encodes texts word by word with a tokenizer whose tokens never span ASCII white space.
 
-    def __init__(self, path: str):
+    ``closing`` is punctuation that the tokenizer always splits from a letter or digit before it, so that a word and
+    the same word at the end of a sentence are encoded once; leave it empty for tokenizers that keep them together.
+    """
+
+    def __init__(self, path: str, closing: bytes = b""):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self.dtype = np.dtype("<u4" if wide else "<u2")
+        self.dtype = np.dtype("<u4" if self.tokenizer.get_vocab_size() > 1 << 16 else "<u2")
+        self.closing = closing
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, words: set[bytes]) -> list[bytes]:
+        """Add words and their parts to the known ones; returns what is new."""
+        known, parts = self.known, {}
+        for word in words:
+            core = word.rstrip(self.closing) if self.closing else word
+            # only after an ASCII letter or digit is it certain that the tokenizer splits there
+            parts[word] = core if core[-1:].isalnum() else word
+        new = [x for x in {*parts.values(), *(word[len(core) :] for word, core in parts.items())} if x not in known]
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        for start in range(0, len(new), 20_000):
+            some = new[start : start + 20_000]
+            coded = self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
+            known.update((x, array(code, y.ids).tobytes()) for x, y in zip(some, coded, strict=True))
+        known.update((word, known[core] + known[word[len(core) :]]) for word, core in parts.items())
+        return [*parts, *(x for x in new if x not in parts)]
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The token ids of each text, as packed integers of ``dtype``."""
         split = [(text or "").encode().split() for text in texts]
-        new = [word for word in set(itertools.chain.from_iterable(split)) if word not in self.known]
-        found = {}
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            coded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            found.update((word, np.array(x.ids, self.dtype).tobytes()) for word, x in zip(part, coded, strict=True))
-        if len(self.known) < REMEMBERED:
-            self.known.update(found)
-        known = self.known
+        new = self.learn({word for word in set(itertools.chain.from_iterable(split)) if word not in self.known})
         for words in split:
-            yield b"".join([known[word] if word in known else found[word] for word in words])
+            yield b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > REMEMBERED:
+            for word in new:
+                del self.known[word]
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def word_tokenizer(path: str, closing: bytes) -> WordTokenizer:
+    return WordTokenizer(path, closing)
 
 
-def tokenize(docs: DataFrame, carry: list[str], tokenizer_file: str, end_id: int, text_col: str, source_col: str) -> DataFrame:
+def tokenize(
+    docs: DataFrame, carry: list[str], tokenizer_file: str, closing: bytes, end_id: int, text_col: str, source_col: str
+) -> DataFrame:
     """Rows (doc, source_key, tokens, ids): each document's ids with ``end_id`` behind them."""
     rows = docs.select(
         F.struct(*carry).alias("doc"), source_key(F.col(source_col)).alias("source_key"), F.col(text_col).alias("text")
@@ -68,7 +86,7 @@ def tokenize(docs: DataFrame, carry: list[str], tokenizer_file: str, end_id: int
     out = rows.select("doc", "source_key", F.lit(0).cast("long").alias("tokens"), F.lit(b"").alias("ids"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file, closing)
         end = np.array([end_id], tokenizer.dtype).tobytes()
         for batch in batches:
             for part in portions(batch, "text"):
@@ -86,6 +104,7 @@ def pack_documents(
     docs: DataFrame,
     carry: list[str],
     tokenizer_file: str,
+    closing: bytes = b"",
     end_id: int = 2,
     text_col: str = "text",
     source_col: str = "source",
@@ -101,27 +120,24 @@ def pack_documents(
     of all tokens, so every queue lasts to the end. A source that ``shares`` leaves out has weight 1. When a queue is
     empty, the others go on in proportion.
 
-    ``tokenizer_file`` must be readable on every executor. Null and empty texts consist of ``end_id`` alone; a null
+    ``tokenizer_file`` must be readable on every executor; ``closing`` is described at WordTokenizer. Null and empty texts consist of ``end_id`` alone; a null
     source has a queue of its own; repeated rows are packed each time; an empty table gives an empty result.
     """
-    coded = tokenize(docs, carry, tokenizer_file, end_id, text_col, source_col)
+    coded = tokenize(docs, carry, tokenizer_file, closing, end_id, text_col, source_col)
     coded = settle(coded.withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
     place = F.xxhash64(F.lit("pack"), "row")
     light = coded.select("row", "source_key", "tokens", place.alias("place"), F.shiftright(place, 52).alias("block"))
-    queues = light.groupBy("source_key").agg(F.sum("tokens").alias("all_tokens"))
+    everything = light.agg(F.sum("tokens").alias("all_tokens"), F.countDistinct("source_key").alias("sources"))
+    sent = running_total(light, "queued", "tokens", "block", ["place", "row"], ["source_key"]).join(F.broadcast(everything))
     if shares is None:
-        queues = queues.withColumn("weight", F.col("all_tokens").cast("double"))
+        share = F.col("whole") / F.col("all_tokens") * length
     else:
-        given = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items()], "source string, weight double")
-        queues = queues.join(given.select(source_key(F.col("source")).alias("source_key"), "weight"), "source_key", "left").fillna({"weight": 1.0})
-    totals = queues.agg(F.sum("weight").alias("weights"), F.ceil(F.sum("all_tokens") / length / BLOCKS).alias("rounds_per_block"))
-    queues = queues.crossJoin(F.broadcast(totals)).select(
-        "source_key", (F.col("weight") / F.col("weights") * length).alias("share"), "rounds_per_block"
-    )
-    sent = running_total(light, "queued", "tokens", "block", ["place", "row"], ["source_key"]).join(queues, "source_key")
-    rounds = sent.select(
-        "row", "source_key", "tokens", "queued", F.ceil(F.col("queued") / F.col("share")).alias("round"), "rounds_per_block"
-    ).withColumn("rounds", F.floor(F.col("round") / F.col("rounds_per_block")))
+        weights = [F.lit(x) for source, weight in shares.items() for x in ("1" if source is None else f"0{source}", float(weight))]
+        share = F.coalesce(F.element_at(F.create_map(*weights), F.col("source_key")), F.lit(1.0))
+        share = share / (sum(shares.values()) + F.greatest(F.col("sources") - len(shares), F.lit(0))) * length
+    per_block = F.ceil(F.col("all_tokens") / length / BLOCKS)
+    rounds = sent.select("row", "source_key", "tokens", "queued", F.ceil(F.col("queued") / share).alias("round"), per_block.alias("per_block"))
+    rounds = rounds.withColumn("rounds", F.floor(F.col("round") / F.col("per_block")))
     stream = running_total(rounds, "end", "tokens", "rounds", ["round", "source_key", "queued", "row"])
     placed = coded.select("row", "doc", "tokens", "ids").join(
         stream.select("row", (F.col("end") - F.col("tokens")).alias("begin")), "row"

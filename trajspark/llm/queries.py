@@ -15,13 +15,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+# Punctuation that the tokenizer below splits from the word before it.
+CLOSING = b".,;:!?|&%$#*"
+
+
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with a checksum of its token ids."""
-    pieces = packing.pack_documents(table(spark, folder, "documents"), ["doc_id"], tokenizer_file())
+    pieces = packing.pack_documents(table(spark, folder, "documents"), ["doc_id"], tokenizer_file(), CLOSING)
     return pieces.select(
         "doc.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

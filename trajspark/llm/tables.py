@@ -33,7 +33,9 @@ def source_key(source: Column) -> Column:
 def running_total(
     rows: DataFrame, name: str, value: str, block: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows up to and including this one.
+    """Add ``name``: the sum of ``value`` over all rows up to and including this one, and ``whole``: over all rows.
+
+    With ``within``, both sums are over the rows that share those columns.
 
     ``block`` is a non-null number that never falls along ``order``. One task sorts one block; what came before a
     block is read from a table with one row per block, so no key is ever sorted whole, however many rows it has.
@@ -43,7 +45,11 @@ def running_total(
     before = (
         rows.groupBy(*keys)
         .agg(F.sum(value).alias("_sum"))
-        .select(*keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+        .select(
+            *keys,
+            F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+            F.sum("_sum").over(Window.partitionBy(*within)).alias("whole"),
+        )
     )
     here = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
