@@ -83,7 +83,8 @@ def mix_sources(
         queued.where("size > 0")
         .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
         .select("row", "id", "source_key", "size", "repeat", finish.alias("finish"))
-        .withColumn("slot", F.least(F.floor(F.col("finish") * BLOCKS), F.lit(2 * BLOCKS)))
+        # rises with the finish time and stays below BLOCKS, however late a small share makes a document finish
+        .withColumn("slot", F.floor(F.col("finish") / (F.col("finish") + 1) * BLOCKS))
     )
     copies = settle(copies, "mixing-queue")
     budget = light.agg(F.sum("size").alias("budget"))
