@@ -18,7 +18,7 @@ from trajspark.llm.tables import settle
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SAMPLE_ONE_IN = 64
 CROWDS = 1000
-# Characters that choose a text's range; the sort and the comparison use the whole text.
+# Characters that choose a text's range, with a hash for texts that begin alike; comparisons use the whole text.
 LEAD = 64
 
 
@@ -56,16 +56,16 @@ def mark_exact_copies(docs: DataFrame, carry: list[str], id_col: str = "doc_id",
         rows, text = rows.drop("text"), normalised(F.col("doc")[text_col])
     else:
         text = normalised(F.col("text"))
-    rows = rows.withColumn("lead", F.substring(text, 1, LEAD))
+    rows = rows.withColumn("lead", F.substring(text, 1, LEAD)).withColumn("mark", F.xxhash64(text))
     dealt = (
-        rows.join(crowds, F.xxhash64(text) == F.col("crowd"), "left")
+        rows.join(crowds, F.col("mark") == F.col("crowd"), "left")
         .withColumn("crowded", F.col("crowd").isNotNull())
         .withColumn("part", F.when(F.col("crowded"), F.pmod(F.xxhash64("id"), F.lit(ranges))).otherwise(0))
         .drop("crowd")
-        .repartitionByRange(ranges, "lead", "part")
+        .repartitionByRange(ranges, "lead", "mark", "part")
         .withColumn("content", text)
     )
-    equal = Window.partitionBy("lead", "part", "content")
+    equal = Window.partitionBy("lead", "mark", "part", "content")
     runs = dealt.select(
         "doc",
         "id",
