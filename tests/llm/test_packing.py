@@ -53,7 +53,7 @@ def test_words_are_encoded_as_in_their_text(tokenizer_file, monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED", 5)
     plain, texts = Tokenizer.from_file(tokenizer_file), [
         "Stop. STOP! stop?! don't it's, it's. 12. 3,4; é. é, x\u2026. a\u0301.", "...", "$$$ a$$$ b|c| <|endoftext|>. <|endoftext|>", "", None,
-        "\u4e2d\u6587. a.b. (a). a.) A\u030a. i\u0307!", "stop. stop\x1c.",
+        "\u4e2d\u6587. a.b. (a). a.) A\u030a. i\u0307!", "stop. stop\x1c.", "<|ENDOFTEXT|> I\u0307 \u0130. \u212a",
     ]
     want = [plain.encode(x or "", add_special_tokens=False).ids for x in texts]
     for closing in (b"", b".,;:!?|&%$#*"):

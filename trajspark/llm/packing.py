@@ -10,6 +10,7 @@ every sequence and partition. The documents in that order form one stream that i
 from __future__ import annotations
 
 import itertools
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -41,6 +42,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u4" if self.tokenizer.get_vocab_size() > 1 << 16 else "<u2")
+        # with a tokenizer that lower-cases, words that differ in case are encoded once
+        self.fold = "Lowercase" in str(json.loads(self.tokenizer.to_str())["normalizer"])
         self.closing = closing
         self.known: dict[bytes, bytes] = {}
 
@@ -50,7 +53,9 @@ class WordTokenizer:
         for word in words:
             core = word.rstrip(self.closing) if self.closing else word
             # only after an ASCII letter or digit is it certain that the tokenizer splits there
-            parts[word] = core if core[-1:].isalnum() else word
+            core = core if core[-1:].isalnum() else word
+            # special tokens are found before letters are lowered
+            parts[word] = core.lower() if self.fold and b"<|" not in core else core
         new = [x for x in {*parts.values(), *(word[len(core) :] for word, core in parts.items())} if x not in known]
         code = "H" if self.dtype.itemsize == 2 else "I"
         for start in range(0, len(new), 20_000):
