@@ -24,7 +24,7 @@ JOBS = {
             "flags_unpack", "time_index_range", "trajectory_range_indexes", "segments", "segments_between",
             "time_slices", "byte_chunks"],
     cellq: ["validate_windows", "window_geometry", "cells_in_window", "locate_probes", "nearest_probe_cells", "check_cells",
-            "store_region_cells", "scan_store_keys"],
+            "store_region_cells", "scan_store_keys", "assign_zones"],
     streamq: ["parse_messages", "upsert_messages_batch", "stream_ingest_positions", "stream_region_counts",
               "stream_unlocated", "stream_slow_messages", "stream_id_counts", "stream_replay"],
 }

@@ -23,7 +23,7 @@ def _c(v) -> Column:
 def compact_number(text) -> Column:
     """The 14-digit text as one bigint; null unless it is exactly 14 digits."""
     s = _c(text)
-    return F.when(s.rlike("^[0-9]{14}$"), s.try_cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]{14}\z"), s.try_cast("bigint"))
 
 
 TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")

@@ -39,10 +39,15 @@ class Grid:
     ny: int
 
     def key(self, x: Column, y: Column) -> Column:
-        """Grid key of a point; null outside the grid."""
+        """Grid key of a point; null outside the grid.
+
+        Division can round a point just inside the upper edge up to the next
+        key, so the first key past the edge counts as the last one.
+        """
         kx = F.floor((x - F.lit(self.x0)) / F.lit(self.dx))
         ky = F.floor((y - F.lit(self.y0)) / F.lit(self.dy))
-        inside = (kx >= 0) & (kx < self.nx) & (ky >= 0) & (ky < self.ny)
+        inside = (kx >= 0) & (kx <= self.nx) & (ky >= 0) & (ky <= self.ny)
+        kx, ky = F.least(kx, F.lit(self.nx - 1)), F.least(ky, F.lit(self.ny - 1))
         return F.when(inside, kx * self.ny + ky).cast("bigint")
 
     def coarser(self, level: int) -> "Grid":
@@ -141,6 +146,40 @@ def locate_cells(
     return joined.drop("_px", "_py", "_pkey", "_gkey", "_cell_id", "_cx1", "_cy1", "_cx2", "_cy2")
 
 
+def first_zone(points: DataFrame, zones: DataFrame, x: str = "lon", y: str = "lat",
+               out: str = "zone_id", side: int = 64) -> DataFrame:
+    """Add ``out``: the smallest id of the overlapping ``zones`` (cell_id, x1,
+    y1, x2, y2) that hold (x, y) half-open, or -1; always one row per point.
+
+    Each key of a coarse grid lists its zones in order, up to the first that
+    covers the whole key: no later one can win there.  A point reads the list
+    of its key, so it never meets all zones and needs no aggregation.
+    """
+    grid = grid_for(zones, side)
+    keys = grid_index(zones, grid)
+    kx, ky = F.floor(F.col("_gkey") / grid.ny), F.col("_gkey") % grid.ny
+    slack = 1e-6
+
+    def covers(lo: str, hi: str, k: Column, origin: float, step: float) -> Column:
+        return (F.col(lo) <= F.lit(origin) + (k - slack) * step) & (F.col(hi) >= F.lit(origin) + (k + 1 + slack) * step)
+
+    whole = covers("_cx1", "_cx2", kx, grid.x0, grid.dx) & covers("_cy1", "_cy2", ky, grid.y0, grid.dy)
+    last = keys.groupBy("_gkey").agg(F.min(F.when(whole, F.col("_cell_id"))).alias("_last"))
+    listed = (
+        keys.join(last, "_gkey")
+        .where(F.col("_last").isNull() | (F.col("_cell_id") <= F.col("_last")))
+        .groupBy("_gkey")
+        .agg(F.sort_array(F.collect_list(F.struct("_cell_id", "_cx1", "_cy1", "_cx2", "_cy2"))).alias("_zones"))
+    )
+    keyed = points.withColumn("_pkey", grid.key(F.col(x), F.col(y)))
+    holding = F.filter("_zones", lambda z: contains_point(
+        Rect(z["_cx1"], z["_cy1"], z["_cx2"], z["_cy2"]), F.col(x), F.col(y)))
+    joined = keyed.join(broadcast_if_small(listed), F.col("_pkey") == F.col("_gkey"), "left")
+    return joined.withColumn(
+        out, F.coalesce(F.get(holding, 0)["_cell_id"], F.lit(-1).cast("bigint"))
+    ).drop("_pkey", "_gkey", "_zones")
+
+
 def _level_spans(lo_x: Column, hi_x: Column, lo_y: Column, hi_y: Column, grid: Grid, level: Column):
     """Key columns and rows of a rectangle on the pyramid level given per row,
     moved into the level's grid, plus the level's row count (for packing)."""

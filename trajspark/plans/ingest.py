@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.functions import geometry as G
@@ -172,9 +172,11 @@ def sort_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write time-keyed records range-ordered by t, read them back, check the count."""
     recs = clean(spark, base_dir).select("t", record_text().alias("rec"), "line_id")
     out = run_dir(spark, "sort_by_time")
-    recs.repartitionByRange("t").sortWithinPartitions("t").write.parquet(f"{out}/records")
+    written = Observation("time-keyed records")
+    recs = recs.repartitionByRange("t").sortWithinPartitions("t").observe(written, F.count(F.lit(1)).alias("n"))
+    recs.write.parquet(f"{out}/records")
     back = spark.read.parquet(f"{out}/records")
-    expected = recs.count()
+    expected = written.get["n"]
     got = back.count()
     if got != expected:
         raise RuntimeError(f"time-keyed records: wrote {expected} rows, read {got}")
@@ -188,7 +190,7 @@ def records_by_second(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = clean(spark, base_dir).select("t", record_text().alias("rec"))
     return recs.groupBy("t").agg(
         F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("rec")).alias("recs")
-    )
+    ).orderBy("t")
 
 
 RECORDS_BY_SECOND_SQL = f"""WITH {GPS_CTES}

@@ -207,7 +207,7 @@ STREAM_ID_COUNTS_SQL = f"""WITH {MSG_CTES}
 SELECT taxi_id, count(*) AS total FROM m_parsed WHERE cell_id <> -1 AND taxi_id < 100 GROUP BY taxi_id"""
 
 
-def stream_replay(spark: SparkSession, base_dir: str, n_files: int = 8) -> DataFrame:
+def stream_replay(spark: SparkSession, base_dir: str, n_files: int | None = None) -> DataFrame:
     """Replay clean samples as a stream delivering whole seconds in time order."""
     out = run_dir(spark, "stream_replay")
     recs = ingest.clean(spark, base_dir).select("t", record_text().alias("rec"))

@@ -34,14 +34,15 @@ SAMPLE_COLUMNS = (
     "speed", "angle", "a1", "a2", "a3", "cell_id",
 )
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \z is the end of the text; $ would also match before a final line end.
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _FIELD_NAMES = ("f_time", "f_id", "f_lon", "f_lat", "f_speed", "f_angle",
                 "f_a1", "f_a2", "f_a3", "f_end")
 
 
 def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the cleaned field count ``n_fields`` and the ten trimmed fields."""
-    cleaned = F.regexp_replace(F.col(line_col), "\r$", "")
+    cleaned = F.regexp_replace(F.col(line_col), r"\r\z", "")
     parts = F.split(cleaned, ",", -1)
     return lines.withColumn("_parts", parts).select(
         "*",
@@ -55,7 +56,7 @@ def _decimal(field: str) -> Column:
 
 
 def _digits(field: str) -> Column:
-    return F.when(F.col(field).rlike("^[0-9]+$"), F.col(field).try_cast("int"))
+    return F.when(F.col(field).rlike(r"^[0-9]+\z"), F.col(field).try_cast("int"))
 
 
 _T = [f"_t_{p}" for p in TIME_PARTS]

@@ -19,7 +19,7 @@ from trajspark.session import spread_narrow
 
 _INT = r"-?[0-9]+"
 _DEC = r"-?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-MESSAGE_PATTERN = f"^({_INT})\t({_INT}),({_DEC}),({_DEC}),({_INT})$"
+MESSAGE_PATTERN = f"^({_INT})\t({_INT}),({_DEC}),({_DEC}),({_INT})\\z"
 
 MESSAGE_COLUMNS = ("msg_id", "received_at", "t", "taxi_id", "lo", "la", "s", "cell_id", "region")
 

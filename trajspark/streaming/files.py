@@ -34,13 +34,15 @@ def stamp_in_name_order(spark: SparkSession, folder: str) -> int:
     return len(names)
 
 
-def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int = 8,
+def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int | None = None,
                    mode: str = "errorifexists") -> int:
-    """Write ``df`` as about ``n_files`` Parquet files ascending in ``order_col``.
+    """Write ``df`` as about ``n_files`` Parquet files ascending in ``order_col``
+    (by default as many as the session has shuffle partitions).
 
     With ``mode="append"`` a later delivery adds files to a staged folder; a
     running or restarted stream picks up only the new ones.
     """
+    n_files = n_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(n_files, order_col)
         .sortWithinPartitions(order_col)
