@@ -14,11 +14,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajspark.llm.labelled import labelled_sample
-from trajspark.llm.tables import portions
+from trajspark.llm.tables import portions, settle
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6)
@@ -76,24 +76,25 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(np.array(out, float), -40, 40)))
 
 
-def choose_terms(rows: list[np.ndarray], labels: np.ndarray, most: int, least_rows: int = 3) -> np.ndarray:
-    """The ``most`` terms whose presence says most about the label (log-likelihood ratio), sorted by hash."""
-    if not rows or not 0 < labels.sum() < len(labels):
-        return np.array([], np.uint32)
-    terms, place = np.unique(np.concatenate(rows), return_inverse=True)
-    seen = np.bincount(place, minlength=len(terms)).astype(float)
-    toxic = np.bincount(place, np.repeat(labels, [len(x) for x in rows]), len(terms))
+def choose_terms(rows: DataFrame, most: int, least_rows: int = 3) -> np.ndarray:
+    """The ``most`` terms of rows (terms, label) whose presence says most about the label, sorted by hash.
 
-    def entropy(*parts: np.ndarray) -> np.ndarray:
-        total = sum(parts)
-        return sum(np.where(x > 0, x * np.log(np.maximum(x, 1e-12) / np.maximum(total, 1e-12)), 0) for x in parts)
+    What a term says is its log-likelihood ratio, from counts over all rows; only the chosen terms reach the driver.
+    """
+    count, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    seen, toxic = F.col("seen"), F.col("toxic")
+
+    def part(some: Column, total: Column) -> Column:
+        return F.when(some > 0, some * F.ln(some / total)).otherwise(0.0)
 
-    count, positive = len(labels), labels.sum()
-    gain = entropy(toxic, seen - toxic) + entropy(positive - toxic, count - seen - positive + toxic)
-    gain = 2 * (gain - entropy(np.array(positive), np.array(count - positive)))
+    with_term = part(toxic, seen) + part(seen - toxic, seen)
+    without = part(positive - toxic, count - seen) + part(count - seen - positive + toxic, count - seen)
+    alone = part(F.lit(positive), F.lit(count)) + part(F.lit(count - positive), F.lit(count))
+    terms = rows.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
+    gains = terms.select("term", "seen", (2 * (with_term + without - alone)).alias("gain"))
     # 10.8: one in a thousand for a term that says nothing
-    chosen = np.flatnonzero((seen >= least_rows) & (gain > 10.8))
-    return np.sort(terms[chosen[np.argsort(-gain[chosen], kind="stable")[:most]]])
+    chosen = gains.where((seen >= least_rows) & (F.col("gain") > 10.8)).orderBy(F.desc("gain"), "term").limit(most).collect()
+    return np.sort(np.array([r.term for r in chosen], np.int32).view(np.uint32))
 
 
 def fit(
@@ -135,22 +136,26 @@ def train(
 ) -> FactorizationMachine:
     """Fit on at most ``max_rows`` labelled documents, with the ``max_terms`` most telling terms of their whole texts.
 
-    Executors turn texts into terms; the driver gets hashes only. Without labels of both kinds there are no terms, and
-    every score is the share of label 1 (0.5 without any label).
+    Executors turn texts into terms and count them; the driver gets the chosen terms and where they occur. Without
+    labels of both kinds there are no terms, and every score is the share of label 1 (0.5 without any label).
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, "text"):
-                terms = [text_terms(text).tobytes() for text in part["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.binary()), part["label"]], ["terms", "label"])
+                terms = [text_terms(text).view(np.int32) for text in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(terms, pa.list_(pa.int32())), part["label"]], ["terms", "label"])
 
     sample = labelled_sample(docs, labels, label, max_rows, id_col, text_col)
-    found = sample.mapInArrow(hashed, "terms binary, label double").orderBy(F.xxhash64("terms"), "terms", "label").toArrow()
-    rows = [np.frombuffer(x.as_buffer(), np.uint32) for x in found["terms"]]
-    marks = np.asarray(found["label"], dtype=float)
-    terms = choose_terms(rows, marks, max_terms)
-    present = [np.flatnonzero(np.isin(terms, row, assume_unique=True)) for row in rows]
-    return fit(present, marks, terms)
+    rows = settle(sample.mapInArrow(hashed, "terms array<int>, label double"), "labelled-terms")
+    terms = choose_terms(rows, max_terms)
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(terms, np.asarray(x.values).view(np.uint32))).astype(np.int32) for x in batch["terms"]]
+            yield pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int32())), batch["label"]], ["places", "label"])
+
+    present = rows.mapInArrow(found, "places array<int>, label double").orderBy("places", "label").toArrow()
+    return fit([np.asarray(x.values) for x in present["places"]], np.asarray(present["label"], dtype=float), terms)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, carry: list[str], text_col: str = "text") -> DataFrame:
