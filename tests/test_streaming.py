@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from trajspark.operators.kvtable import KeyedTable, as_writes
+from trajspark.operators.kvtable import KeyedTable, as_writes, latest_writes
 from trajspark.plans import streamq
 from trajspark.session import run_dir
 from trajspark.sources.tables import read_table
@@ -26,7 +28,7 @@ def test_restart_resumes_without_loss_or_doubles(spark):
     _, table = streamq.ingest_positions_stream(spark, base, out)
     first = table.current(spark).count()
     # a later delivery arrives while the stream is stopped
-    stage_in_order(msgs.where(F.col("msg_id") > cut), "msg_id", f"{out}/input", 4, mode="append")
+    stage_in_order(msgs.where(F.col("msg_id") > cut), "msg_id", f"{out}/input", 4, append=True)
     streamq.ingest_positions_stream(spark, base, out)
     # restarting with nothing new changes nothing
     streamq.ingest_positions_stream(spark, base, out)
@@ -67,3 +69,27 @@ def test_parse_messages_keeps_malformed_apart(spark, tmp_path):
     bad = streamq.message_quarantine(spark, out)
     assert good.count() + bad.count() == read_table(spark, base, "stream_msgs").count()
     assert bad.join(good, "msg_id").isEmpty()
+
+
+def test_killed_writes_do_not_block_a_restart(spark):
+    base = data_dir("sf0.001")
+    out = run_dir(spark, "killed-test")
+    # What a killed write leaves behind: folders without a commit marker.
+    for folder in (f"{out}/positions/versions/00000000-dead", f"{out}/input-dead"):
+        os.makedirs(f"{folder}/_temporary")
+    _, table = streamq.ingest_positions_stream(spark, base, out)
+    assert _rows(table.current(spark)) == _rows(streamq.upsert_messages_batch(spark, base))
+
+
+def test_flushed_rows_leave_the_table(spark):
+    base = data_dir("sf0.01")
+    out = run_dir(spark, "flush-test")
+    streamq.region_flush_stream(spark, base, out, 20)
+    moved, left = streamq.flushed_rows(spark, out), streamq.unflushed_rows(spark, out)
+    assert moved.count() > 0
+    assert left.groupBy("region").count().where("count >= 20").isEmpty()
+    # A key can be written again after its first row has moved; the newest row of each key is the batch result.
+    both = as_writes(moved, 0).unionByName(as_writes(left, 0))
+    assert _rows(latest_writes(both)) == _rows(streamq.upsert_messages_batch(spark, base))
+    # Every logged flush has moved the rows of a full region, corrected rows counting once.
+    assert moved.groupBy("region", "flush_batch").count().where("count < 10").isEmpty()

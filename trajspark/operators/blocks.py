@@ -1,8 +1,11 @@
 """Block store: time-ordered blocks per (cell, car hash), a manifest and lookups.
 
-Layout: block samples are Parquet partitioned by ``cell_id`` and ``car_hash``
-and sorted by time inside each file; the manifest has one row per block
-(cell_id, car_hash, chunk, begin_t, end_t, n_samples, n_taxis, bytes).
+Layout: block samples are Parquet partitioned by ``generation`` (one per build
+or merge), ``cell_id``, ``car_hash`` and ``block_group`` (a run of blocks, so a
+stretch of time) and sorted by time inside each file.  The manifest has one row
+per block and names the generation that holds it.  Every build or merge writes
+a new generation and then a new manifest; readers follow the newest manifest
+that was committed, so a run that fails leaves the store as it was.
 Queries prune on the manifest first (small) and read only the partitions of
 the blocks that can match; Spark's dynamic partition pruning applies when the
 candidate list is broadcast.
@@ -23,10 +26,13 @@ from trajspark.functions import geometry as G
 from trajspark.functions.keys import bucket
 from trajspark.operators.locate import overlapping_cells
 from trajspark.operators.ordinal import add_ordinal
-from trajspark.session import broadcast_if_small
+from trajspark.operators.samples import dedupe_samples
+from trajspark.session import broadcast_if_small, latest_version, new_version, run_dir
 
 BLOCK_SAMPLES = 20_000
 CAR_HASHES = 3
+# Blocks that share a folder: five million samples, about 100 MB of Parquet.
+GROUP_BLOCKS = 256
 HEADER_BYTES = 52
 # Width of the time buckets used to turn time-range lookups into equi-joins.
 TIME_BUCKET = 86_400
@@ -86,13 +92,19 @@ def require_known_cells(manifest: DataFrame, cells: DataFrame) -> None:
 
 STORE_SCHEMA = (
     "line_id bigint, taxi_id bigint, t bigint, end_t bigint, lon double, lat double, "
-    "speed int, angle int, a1 int, a2 int, a3 int, chunk int, cell_id bigint, car_hash int"
+    "speed int, angle int, a1 int, a2 int, a3 int, chunk int, "
+    "generation string, cell_id bigint, car_hash int, block_group int"
 )
+PARTITIONS = ("generation", "cell_id", "car_hash", "block_group")
+
+
+def block_group(chunk) -> "F.Column":
+    return F.floor(F.col(chunk) / GROUP_BLOCKS).cast("int")
 
 
 @dataclass(frozen=True)
 class BlockStore:
-    """A written block store: partitioned samples and the manifest table."""
+    """A block store below ``root``: partitioned samples and versions of the manifest."""
 
     root: str
 
@@ -101,36 +113,56 @@ class BlockStore:
         return f"{self.root}/samples"
 
     @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
+    def manifests_path(self) -> str:
+        return f"{self.root}/manifests"
 
-    def samples(self, spark: SparkSession) -> DataFrame:
-        """Block samples; ``cell_id`` and ``car_hash`` are partition columns."""
-        return spark.read.schema(STORE_SCHEMA).parquet(self.samples_path)
+    def is_built(self, spark: SparkSession) -> bool:
+        return latest_version(spark, self.manifests_path) is not None
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.manifest_path)
+        """One row per block: MANIFEST_COLUMNS and ``generation``."""
+        return spark.read.parquet(f"{self.manifests_path}/{latest_version(spark, self.manifests_path)}")
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """Samples of all generations, replaced ones too; for joins with manifest rows on PARTITIONS."""
+        return spark.read.schema(STORE_SCHEMA).parquet(self.samples_path)
+
+    def samples(self, spark: SparkSession) -> DataFrame:
+        """All current block samples."""
+        groups = self.manifest(spark).select("generation", "cell_id", "car_hash").distinct()
+        generations = [r[0] for r in groups.select("generation").distinct().collect()]
+        rows = self.stored(spark).where(F.col("generation").isin(generations))
+        if len(generations) > 1:
+            rows = rows.join(broadcast_if_small(groups), groups.columns, "left_semi")
+        return rows.drop("generation", "block_group")
+
+
+def _write_generation(store: BlockStore, blocks: DataFrame, cells: DataFrame) -> DataFrame:
+    """Write blocks as a new generation and return its manifest rows.  Readers don't see it yet.  Fails when a
+    block's cell is missing from ``cells``."""
+    spark = blocks.sparkSession
+    generation = new_version(spark, store.manifests_path)
+    (
+        blocks.withColumn("generation", F.lit(generation)).withColumn("block_group", block_group("chunk"))
+        .sortWithinPartitions(*PARTITIONS, "t", "line_id")
+        .write.mode("append").partitionBy(*PARTITIONS).parquet(store.samples_path)
+    )
+    written = store.stored(spark).where(F.col("generation") == generation)
+    manifest = manifest_of(written).select(*MANIFEST_COLUMNS, F.lit(generation).alias("generation"))
+    require_known_cells(manifest, cells)
+    return manifest
+
+
+def _publish(store: BlockStore, manifest: DataFrame) -> None:
+    spark = manifest.sparkSession
+    manifest.write.parquet(f"{store.manifests_path}/{new_version(spark, store.manifests_path)}")
 
 
 def write_block_store(samples: DataFrame, cells: DataFrame, root: str,
                       block_samples: int = BLOCK_SAMPLES) -> BlockStore:
-    """Cut located samples into blocks and write samples and manifest under ``root``.
-
-    ``root`` should be a new folder of this run; both tables are written with
-    mode overwrite.  Fails when a manifest cell is missing from ``cells``.
-    """
+    """Cut located samples into blocks and make them the whole content of the store at ``root``."""
     store = BlockStore(root)
-    blocks = assign_blocks(samples, block_samples)
-    (
-        blocks.sortWithinPartitions("cell_id", "car_hash", "t", "line_id")
-        .write.mode("overwrite")
-        .partitionBy("cell_id", "car_hash")
-        .parquet(store.samples_path)
-    )
-    spark = samples.sparkSession
-    manifest = manifest_of(store.samples(spark))
-    manifest.select(*MANIFEST_COLUMNS).write.mode("overwrite").parquet(store.manifest_path)
-    require_known_cells(store.manifest(spark), cells)
+    _publish(store, _write_generation(store, assign_blocks(samples, block_samples), cells))
     return store
 
 
@@ -232,10 +264,8 @@ def blocks_overlapping(wc: DataFrame, manifest: DataFrame, width: int = TIME_BUC
     """
     lo, hi = _time_range(manifest)
     wb = _explode_buckets(wc, "t1", "t2", lo, hi, width)
-    mb = _explode_buckets(manifest, "begin_t", "end_t", lo, hi, width).select(
-        F.col("cell_id").alias("_mcid"), "car_hash", "chunk", "begin_t", "end_t",
-        F.col("_tb").alias("_mtb"),
-    )
+    mb = _explode_buckets(manifest, "begin_t", "end_t", lo, hi, width).withColumnsRenamed(
+        {"cell_id": "_mcid", "_tb": "_mtb"})
     first_common = F.greatest(_bucket_of(F.greatest(F.col("t1"), F.lit(lo)), width),
                               _bucket_of(F.col("begin_t"), width))
     return wb.join(
@@ -261,59 +291,28 @@ def blocks_selected_by_scan(wc: DataFrame, manifest: DataFrame) -> DataFrame:
     return between.unionByName(floor_all)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def merge_into_store(store: BlockStore, new_samples: DataFrame, cells: DataFrame, staging: str,
+def merge_into_store(store: BlockStore, new_samples: DataFrame, cells: DataFrame,
                      block_samples: int = BLOCK_SAMPLES) -> DataFrame:
-    """Merge new clean samples (possibly late) into a block store written by this job.
+    """Merge new clean samples (possibly late) into a block store.
 
     Only (cell, car_hash) groups that receive samples are rebuilt: their old
     samples (read by partition pruning) and the new ones are deduplicated by
     (taxi, t, lon, lat) keeping the smallest line_id, cut into blocks again and
-    written to ``staging``; then each rebuilt partition folder replaces the old
-    one and the manifest rows of those groups are replaced.  Returns the new
-    manifest with ``updated`` marking rebuilt groups.
+    written as a new generation.  The new manifest takes their place at once.
+    Returns it with ``updated`` marking rebuilt groups.
     """
-    from trajspark.operators.samples import dedupe_samples
-
     spark = new_samples.sparkSession
     located = new_samples.where(F.col("cell_id") != -1).withColumn(
         "car_hash", bucket("taxi_id", CAR_HASHES).cast("int"))
-    touched = located.select("cell_id", "car_hash").distinct()
-    touched.write.parquet(f"{staging}/touched")
-    touched = spark.read.parquet(f"{staging}/touched")
-    old = store.samples(spark).join(broadcast_if_small(touched), ["cell_id", "car_hash"], "left_semi")
+    touched_path = run_dir(spark, "touched-blocks")
+    located.select("cell_id", "car_hash").distinct().write.parquet(touched_path)
+    touched = broadcast_if_small(spark.read.parquet(touched_path))
+    old = store.samples(spark).join(touched, ["cell_id", "car_hash"], "left_semi")
     cols = [c for c in old.columns if c not in ("chunk", "car_hash")]
     merged = dedupe_samples(old.select(*cols).unionByName(located.select(*cols)))
-    blocks = assign_blocks(merged, block_samples)
-    (blocks.sortWithinPartitions("cell_id", "car_hash", "t", "line_id")
-     .write.partitionBy("cell_id", "car_hash").parquet(f"{staging}/samples"))
-    fresh = manifest_of(spark.read.schema(STORE_SCHEMA).parquet(f"{staging}/samples"))
-    require_known_cells(fresh, cells)
-    old_manifest = store.manifest(spark).join(broadcast_if_small(touched), ["cell_id", "car_hash"], "left_anti")
-    manifest = old_manifest.withColumn("updated", F.lit(False)).unionByName(
-        fresh.select(*MANIFEST_COLUMNS).withColumn("updated", F.lit(True)))
-    manifest.write.parquet(f"{staging}/manifest")
-    # Swap the rebuilt partition folders and the manifest into the store.
-    fs, _ = _fs(spark, store.root)
-    jvm = spark.sparkContext._jvm
-    staged, _ = _fs(spark, f"{staging}/samples")
-    for cell_dir in staged.listStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/samples")):
-        if not cell_dir.isDirectory():
-            continue
-        cname = cell_dir.getPath().getName()
-        for hash_dir in staged.listStatus(cell_dir.getPath()):
-            hname = hash_dir.getPath().getName()
-            target = jvm.org.apache.hadoop.fs.Path(f"{store.samples_path}/{cname}/{hname}")
-            if fs.exists(target):
-                fs.delete(target, True)
-            fs.mkdirs(target.getParent())
-            fs.rename(hash_dir.getPath(), target)
-    mpath = jvm.org.apache.hadoop.fs.Path(store.manifest_path)
-    fs.delete(mpath, True)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/manifest"), mpath)
-    return store.manifest(spark)
+    fresh = _write_generation(store, assign_blocks(merged, block_samples), cells)
+    kept = store.manifest(spark).join(touched, ["cell_id", "car_hash"], "left_anti")
+    _publish(store, kept.unionByName(fresh))
+    return store.manifest(spark).join(
+        touched.withColumn("updated", F.lit(True)), ["cell_id", "car_hash"], "left"
+    ).select(*MANIFEST_COLUMNS, F.coalesce("updated", F.lit(False)).alias("updated"))

@@ -15,23 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.functions.keys import row_key
+from trajspark.session import exists, latest_version, new_version
 
 KEY = ("region", "taxi_id", "t")
 VALUES = ("lo", "la", "s", "written_at")
 TABLE_SCHEMA = "region bigint, taxi_id bigint, t bigint, lo float, la float, s int, written_at timestamp"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def latest_writes(writes: DataFrame) -> DataFrame:
     """One row per key: the winning write.
 
@@ -63,32 +53,20 @@ class KeyedTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def version_path(self, n: int) -> str:
-        return f"{self.root}/versions/{n:08d}"
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        if not _exists(spark, f"{self.root}/versions"):
-            return []
-        fs, p = _fs(spark, f"{self.root}/versions")
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.isdigit() and _exists(spark, f"{self.root}/versions/{name}/_SUCCESS"):
-                out.append(int(name))
-        return sorted(out)
+        self.versions = f"{self.root}/versions"
 
     def create_if_absent(self, spark: SparkSession, initial: DataFrame) -> bool:
-        """Create version 0 from ``initial`` unless a version exists; True when created."""
-        if self.versions(spark):
+        """Create the first version from ``initial`` unless a version exists; True when created."""
+        if latest_version(spark, self.versions):
             return False
-        initial.select(*KEY, *VALUES).write.parquet(self.version_path(0))
+        self.rewrite(spark, initial)
         return True
 
     def base(self, spark: SparkSession) -> DataFrame:
-        vs = self.versions(spark)
-        if not vs:
+        version = latest_version(spark, self.versions)
+        if not version:
             return spark.createDataFrame([], TABLE_SCHEMA)
-        return spark.read.schema(TABLE_SCHEMA).parquet(self.version_path(vs[-1]))
+        return spark.read.schema(TABLE_SCHEMA).parquet(f"{self.versions}/{version}")
 
     def delta_path(self, batch_id: int) -> str:
         return f"{self.root}/deltas/batch_id={batch_id}"
@@ -98,7 +76,7 @@ class KeyedTable:
         writes.write.mode("overwrite").parquet(self.delta_path(batch_id))
 
     def deltas(self, spark: SparkSession) -> DataFrame | None:
-        if not _exists(spark, f"{self.root}/deltas"):
+        if not exists(spark, f"{self.root}/deltas"):
             return None
         return spark.read.parquet(f"{self.root}/deltas").drop("batch_id")
 
@@ -109,12 +87,9 @@ class KeyedTable:
             writes = writes.unionByName(d.select(*writes.columns))
         return latest_writes(writes)
 
-    def rewrite(self, spark: SparkSession, rows: DataFrame) -> int:
+    def rewrite(self, spark: SparkSession, rows: DataFrame) -> None:
         """Write ``rows`` as the next version; readers switch once it is committed."""
-        vs = self.versions(spark)
-        n = (vs[-1] + 1) if vs else 0
-        rows.select(*KEY, *VALUES).write.parquet(self.version_path(n))
-        return n
+        rows.select(*KEY, *VALUES).write.parquet(f"{self.versions}/{new_version(spark, self.versions)}")
 
 
 def scan_keys(table: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.functions import geometry as G
+from trajspark.functions.keys import bucket
 from trajspark.operators import blocks as B
 from trajspark.operators.locate import locate_cells
 from trajspark.operators.ordinal import add_ordinal
@@ -14,7 +15,7 @@ from trajspark.operators.trajectories import (
 )
 from trajspark.plans import ingest
 from trajspark.plans.sql_common import BLOCK_CTES
-from trajspark.session import broadcast_if_small, run_dir
+from trajspark.session import broadcast_if_small, run_dir, shared_root
 from trajspark.operators.samples import dedupe_samples
 from trajspark.sources.gps_lines import rejected_lines, valid_samples
 from trajspark.sources.tables import read_table
@@ -22,26 +23,31 @@ from trajspark.sources.tables import read_table
 # Raw id of the taxi followed by the track report (the busiest taxi of the data).
 TRACK_RAW_ID = "004417"
 
-_STORES: dict = {}
+SOURCE_TABLES = ("gps_lines", "taxi_map", "space_cells")
+
+
+def store_of(spark: SparkSession, base_dir: str, tag: str = "all") -> B.BlockStore:
+    """The place of the block store of ``base_dir``.  It depends on the paths, sizes and times of the source files,
+    so later sessions find a store again and changed data gets a new one."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{base_dir}/{name}.parquet" for name in SOURCE_TABLES])
+    state = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))).first()[0]
+    return B.BlockStore(f"{shared_root(spark)}/block-stores/{tag}{state}")
 
 
 def build_store(spark: SparkSession, base_dir: str, file_filter=None, tag: str = "all") -> B.BlockStore:
     """Build a block store from the lines of ``base_dir``: rejects go to a
-    quarantine table, clean located samples to blocks, plus the manifest."""
-    root = run_dir(spark, f"block_store_{tag}")
-    parsed = ingest.parse_to_tables(spark, base_dir, root, file_filter)
-    cells = read_table(spark, base_dir, "space_cells")
-    store = B.write_block_store(dedupe_samples(parsed), cells, root)
-    _STORES[(spark.sparkContext.applicationId, base_dir, tag)] = store
-    return store
+    quarantine table, clean located samples to blocks, plus the manifest.
+    What the store held before is replaced once the new blocks are complete."""
+    root = store_of(spark, base_dir, tag).root
+    parsed = ingest.parse_to_tables(spark, base_dir, run_dir(spark, "block_lines"), file_filter)
+    return B.write_block_store(dedupe_samples(parsed), read_table(spark, base_dir, "space_cells"), root)
 
 
 def block_store(spark: SparkSession, base_dir: str, file_filter=None, tag: str = "all") -> B.BlockStore:
-    """The block store of ``base_dir`` built in this application, built on first use."""
-    key = (spark.sparkContext.applicationId, base_dir, tag)
-    if key not in _STORES:
-        build_store(spark, base_dir, file_filter, tag)
-    return _STORES[key]
+    """The block store of ``base_dir``, built on first use."""
+    store = store_of(spark, base_dir, tag)
+    return store if store.is_built(spark) else build_store(spark, base_dir, file_filter, tag)
 
 
 def _windows_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,18 +126,18 @@ FROM win_cells wc JOIN bl_manifest m ON m.cell_id = wc.cell_id AND m.begin_t BET
 
 def window_samples(spark: SparkSession, store: B.BlockStore, wc: DataFrame) -> DataFrame:
     """Prune then refine: candidate blocks from the manifest, then only their
-    samples that lie in the window's rectangle (half-open) and time range."""
-    cand = B.blocks_overlapping(wc, store.manifest(spark)).select(
-        "window_id", "x1", "y1", "x2", "y2", "t1", "t2",
-        F.col("cell_id").alias("_cc"), F.col("car_hash").alias("_ch"), F.col("chunk").alias("_ck"),
-    )
-    s = store.samples(spark)
-    cond = (
-        (F.col("cell_id") == F.col("_cc")) & (F.col("car_hash") == F.col("_ch"))
-        & (F.col("chunk") == F.col("_ck"))
-        & G.contains_point(G.Rect.of(), "lon", "lat") & F.col("t").between(F.col("t1"), F.col("t2"))
-    )
-    return s.join(broadcast_if_small(cand), on=cond).drop("_cc", "_ch", "_ck")
+    samples that lie in the window's rectangle (half-open) and time range.
+
+    The candidates prune the store's folders, which hold one cell, car hash and
+    stretch of time each; the span of all windows is pushed into the scan.
+    """
+    keys = [*B.PARTITIONS, "chunk"]
+    cand = B.blocks_overlapping(wc, store.manifest(spark)).withColumn("block_group", B.block_group("chunk")).select(
+        "window_id", "x1", "y1", "x2", "y2", "t1", "t2", *keys)
+    span = wc.agg(F.min("t1"), F.max("t2")).first()
+    samples = store.stored(spark).where(F.col("t").between(*map(F.lit, span)))
+    return samples.join(broadcast_if_small(cand), keys).where(
+        G.contains_point(G.Rect.of(), "lon", "lat") & F.col("t").between(F.col("t1"), F.col("t2")))
 
 
 def st_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,8 +168,8 @@ GROUP BY ALL"""
 def taxi_track(spark: SparkSession, base_dir: str, raw_id: str = TRACK_RAW_ID) -> DataFrame:
     """Located samples of one taxi with block and position in its block trajectory."""
     ids = read_table(spark, base_dir, "taxi_map").where(F.col("raw_id") == raw_id).select(
-        F.col("dense_id").alias("taxi_id"))
-    s = block_store(spark, base_dir).samples(spark).join(broadcast_if_small(ids), "taxi_id")
+        F.col("dense_id").alias("taxi_id"), bucket("dense_id", B.CAR_HASHES).cast("int").alias("car_hash"))
+    s = block_store(spark, base_dir).samples(spark).join(broadcast_if_small(ids), ["taxi_id", "car_hash"])
     ranked = add_ordinal(s, ["t", "line_id"], ["cell_id", "car_hash", "chunk"], name="idx")
     return ranked.select("line_id", "t", "lon", "lat", "cell_id", "car_hash", "chunk",
                          F.col("idx").cast("int").alias("idx"))
@@ -335,8 +341,7 @@ def incremental_block_update(spark: SparkSession, base_dir: str, through: str =
     store = build_store(spark, base_dir, F.col("file") < F.lit(after), tag=f"incremental-{through}")
     day = (F.col("file") >= F.lit(new_day)) & (F.col("file") < F.lit(end))
     cls = ingest.classified(spark, base_dir, day)
-    staging = run_dir(spark, "incremental_block_update")
-    rejected_lines(cls).write.parquet(f"{staging}/quarantine")
+    rejected_lines(cls).write.parquet(f"{run_dir(spark, 'incremental_block_update')}/quarantine")
     new = dedupe_samples(valid_samples(cls))
     cells = read_table(spark, base_dir, "space_cells")
-    return B.merge_into_store(store, new, cells, staging)
+    return B.merge_into_store(store, new, cells)

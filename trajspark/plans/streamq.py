@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.functions.keys import UNLOCATED_REGION
-from trajspark.operators.kvtable import KeyedTable, as_writes, latest_writes, messages_as_writes
+from trajspark.operators.kvtable import TABLE_SCHEMA, KeyedTable, as_writes, latest_writes, messages_as_writes
 from trajspark.operators.ordinal import add_ordinal
 from trajspark.operators.samples import record_text
 from trajspark.plans import ingest
 from trajspark.plans.sql_common import GPS_CTES, REC_SQL
-from trajspark.session import run_dir
+from trajspark.session import exists, run_dir
 from trajspark.sources.messages import classify_messages, malformed_messages, valid_messages
 from trajspark.sources.tables import read_table
 from trajspark.streaming.files import read_stream, run, stage_in_order
@@ -54,8 +54,10 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _message_stream(spark: SparkSession, base_dir: str, out: str, files_per_trigger: int = 2) -> DataFrame:
-    """The message table as a stream in msg_id order, parsed and located."""
-    stage_in_order(read_table(spark, base_dir, "stream_msgs"), "msg_id", f"{out}/input")
+    """The message table as a stream in msg_id order, parsed and located.  A run folder that is already staged
+    is read as it is."""
+    if not exists(spark, f"{out}/input"):
+        stage_in_order(read_table(spark, base_dir, "stream_msgs"), "msg_id", f"{out}/input")
     raw = read_stream(spark, f"{out}/input", MSG_SCHEMA, files_per_trigger)
     return classify_messages(raw, read_table(spark, base_dir, "space_cells"))
 
@@ -106,24 +108,20 @@ def ingest_positions_stream(spark: SparkSession, base_dir: str, out: str, live:
     """Start (or resume) the stream that upserts located messages into the keyed table at ``out``."""
     table = KeyedTable(f"{out}/positions")
     table.create_if_absent(spark, read_table(spark, base_dir, "position_store"))
-    parsed = _message_stream(spark, base_dir, out) if not _staged(spark, out) else classify_messages(
-        read_stream(spark, f"{out}/input", MSG_SCHEMA, 2), read_table(spark, base_dir, "space_cells"))
+    parsed = _message_stream(spark, base_dir, out)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         malformed_messages(batch.where(~F.col("valid"))).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch_id={batch_id}")
         table.write_delta(messages_as_writes(valid_messages(batch.where(F.col("valid")))), batch_id)
+        batch.unpersist()
 
     writer = parsed.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", f"{out}/checkpoint")
     return run(writer, live=live), table
 
 
-def _staged(spark: SparkSession, out: str) -> bool:
-    from trajspark.operators.kvtable import _exists
-    return _exists(spark, f"{out}/input/_SUCCESS")
-
-
 def stream_ingest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_ingest_positions")
     _, table = ingest_positions_stream(spark, base_dir, out)
@@ -234,46 +232,63 @@ SELECT t, row_number() OVER (ORDER BY t) - 1 AS seq, count(*) AS n, list_sort(li
 FROM gl_clean GROUP BY t"""
 
 
-def stream_region_flush(spark: SparkSession, base_dir: str, threshold: int = 20) -> DataFrame:
-    """Buffer located positions per region; when a region's size (rows stored in
-    the keyed table plus rows buffered since its last flush) reaches
-    ``threshold``, move its buffered rows into a block file and reset its size.
+def region_flush_stream(spark: SparkSession, base_dir: str, out: str, threshold: int) -> None:
+    """Move the rows of full regions from the keyed table at ``out`` into block files.
 
-    Returns the flush log: region, batch of the flush, rows moved, time span.
+    The table is kept as batches of writes, the stored positions being batch -1, and as a line per region: ``size``,
+    its rows since its last flush, and ``since``, the first batch they can be in.  A region whose size reaches
+    ``threshold`` has exactly those rows written to ``blocks`` and begins anew with the next batch.
     """
-    out = run_dir(spark, "stream_region_flush")
-    parsed = _message_stream(spark, base_dir, out)
-    schema = "region bigint, taxi_id bigint, t bigint, lo float, la float, s int, written_at timestamp, msg_id bigint, prio int"
+    stored = as_writes(read_table(spark, base_dir, "position_store"), 0)
+    if not exists(spark, f"{out}/regions/batch_id=-1/_SUCCESS"):
+        stored.write.mode("overwrite").parquet(f"{out}/writes/batch_id=-1")
+        stored.groupBy("region").agg(F.count("*").alias("size"), F.lit(-1).alias("since")).write.mode(
+            "overwrite").parquet(f"{out}/regions/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        writes = messages_as_writes(valid_messages(batch.where(F.col("valid"))))
-        writes.write.mode("overwrite").parquet(f"{out}/buffer/batch_id={batch_id}")
-        counts = writes.groupBy("region").agg(F.count(F.lit(1)).alias("added"))
-        prev = f"{out}/sizes/batch_id={batch_id - 1}"
-        from trajspark.operators.kvtable import _exists
-        if batch_id > 0 and _exists(s, prev):
-            old = s.read.parquet(prev)
-        else:
-            old = read_table(s, base_dir, "position_store").groupBy("region").agg(
-                F.count(F.lit(1)).alias("size"), F.lit(0).cast("bigint").alias("since"))
-        sizes = old.join(counts, "region", "full_outer").select(
+        writes_path, sizes_path = f"{out}/writes/batch_id={batch_id}", f"{out}/sizes/batch_id={batch_id}"
+        messages_as_writes(valid_messages(batch.where("valid"))).write.mode("overwrite").parquet(writes_path)
+        added = s.read.parquet(writes_path).groupBy("region").agg(F.count("*").alias("added"))
+        before = s.read.parquet(f"{out}/regions/batch_id={batch_id - 1}")
+        before.join(added, "region", "full_outer").select(
             "region", (F.coalesce("size", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("size"),
-            F.coalesce("since", F.lit(0)).cast("bigint").alias("since"))
-        sizes.write.mode("overwrite").parquet(f"{out}/sizes_raw/batch_id={batch_id}")
-        sizes = s.read.parquet(f"{out}/sizes_raw/batch_id={batch_id}")
-        full = sizes.where(F.col("size") >= threshold).select("region", "since")
-        buffered = s.read.schema(schema + ", batch_id bigint").parquet(f"{out}/buffer")
-        moved = buffered.join(F.broadcast(full) if full.count() < 100000 else full, "region").where(
-            (F.col("batch_id") >= F.col("since")) & (F.col("batch_id") <= batch_id))
-        moved.drop("since").write.mode("overwrite").parquet(f"{out}/blocks/flush_batch={batch_id}")
-        sizes.select("region",
-                     F.when(F.col("size") >= threshold, F.lit(0)).otherwise(F.col("size")).alias("size"),
-                     F.when(F.col("size") >= threshold, F.lit(batch_id + 1)).otherwise(F.col("since"))
-                     .cast("bigint").alias("since")
-                     ).write.mode("overwrite").parquet(f"{out}/sizes/batch_id={batch_id}")
+            F.coalesce("since", F.lit(batch_id)).alias("since"),
+        ).write.mode("overwrite").parquet(sizes_path)
+        sizes = s.read.parquet(sizes_path)
+        full = F.col("size") >= threshold
+        oldest = sizes.where(full).agg(F.min("since")).first()[0]
+        if oldest is not None:
+            rows = s.read.parquet(f"{out}/writes").where(F.col("batch_id").between(oldest, batch_id))
+            moved = rows.join(sizes.where(full), "region").where("batch_id >= since")
+            latest_writes(moved).write.mode("overwrite").parquet(f"{out}/blocks/flush_batch={batch_id}")
+        sizes.select(
+            "region", F.when(full, 0).otherwise(F.col("size")).alias("size"),
+            F.when(full, batch_id + 1).otherwise(F.col("since")).alias("since"),
+        ).write.mode("overwrite").parquet(f"{out}/regions/batch_id={batch_id}")
+
+    run(_message_stream(spark, base_dir, out).writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", f"{out}/checkpoint"))
+
+
+def flushed_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows in block files, with the batch after which they were moved."""
+    schema = f"{TABLE_SCHEMA}, flush_batch int"
+    return spark.read.schema(schema).parquet(f"{out}/blocks") if exists(spark, f"{out}/blocks") else spark.createDataFrame([], schema)
+
+
+def unflushed_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that are still in the keyed table."""
+    regions = spark.read.parquet(f"{out}/regions")
+    last = regions.agg(F.max("batch_id")).first()[0]
+    since = regions.where(F.col("batch_id") == last).select("region", "since")
+    return latest_writes(spark.read.parquet(f"{out}/writes").join(since, "region").where("batch_id >= since"))
 
-    run(parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint"))
-    blocks = spark.read.parquet(f"{out}/blocks")
-    return blocks.groupBy("region", "flush_batch").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("t").alias("begin_t"), F.max("t").alias("end_t"))
+
+def stream_region_flush(spark: SparkSession, base_dir: str, threshold: int = 20) -> DataFrame:
+    """Keep streamed positions in the keyed table until their region holds ``threshold`` rows, then move the region's
+    rows into a block file.  Returns the flush log: region, batch of the flush, rows moved, time span."""
+    out = run_dir(spark, "stream_region_flush")
+    region_flush_stream(spark, base_dir, out, threshold)
+    return flushed_rows(spark, out).groupBy("region", "flush_batch").agg(
+        F.count("*").alias("n_rows"), F.min("t").alias("begin_t"), F.max("t").alias("end_t"))

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders, bounded size checks, broadcast choice."""
+"""Session helpers: shared work folders, versioned folders, bounded size checks, broadcast choice."""
 
 from __future__ import annotations
 
@@ -39,6 +39,35 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = hadoop_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def new_version(spark: SparkSession, folder: str) -> str:
+    """Name for the next version below ``folder``. It sorts after all names there and is never used again, so a
+    write that was killed neither blocks the next one nor mixes with it."""
+    numbers = [int(name.split("-")[0]) for name in _children(spark, folder)]
+    return f"{max(numbers, default=-1) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Name of the newest version below ``folder`` whose write was committed (it holds ``_SUCCESS``)."""
+    done = (name for name in reversed(_children(spark, folder)) if exists(spark, f"{folder}/{name}/_SUCCESS"))
+    return next(done, None)
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows+1)."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -10,19 +10,16 @@ rows batch by batch in key order.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from trajspark.session import hadoop_path
 
 
 def stamp_in_name_order(spark: SparkSession, folder: str) -> int:
     """Set increasing modification times on the data files of ``folder`` by name."""
-    fs, p = _fs(spark, folder)
+    fs, p = hadoop_path(spark, folder)
     names = sorted(
         st.getPath().toString() for st in fs.listStatus(p)
         if not st.getPath().getName().startswith(("_", "."))
@@ -34,21 +31,30 @@ def stamp_in_name_order(spark: SparkSession, folder: str) -> int:
     return len(names)
 
 
-def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int | None = None,
-                   mode: str = "errorifexists") -> int:
+def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int | None = None, append: bool = False) -> None:
     """Write ``df`` as about ``n_files`` Parquet files ascending in ``order_col``
     (by default as many as the session has shuffle partitions).
 
-    With ``mode="append"`` a later delivery adds files to a staged folder; a
-    running or restarted stream picks up only the new ones.
+    The files are written beside ``folder``, which appears at once when all are
+    there: a killed run leaves nothing that a stream could read, and can be
+    repeated.  With ``append`` a later delivery adds files to a staged folder;
+    a running or restarted stream picks up only the new ones.
     """
-    n_files = n_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartitionByRange(n_files, order_col)
-        .sortWithinPartitions(order_col)
-        .write.mode(mode).parquet(folder)
-    )
-    return stamp_in_name_order(df.sparkSession, folder)
+    spark = df.sparkSession
+    n_files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write
+    if append:
+        files.mode("append").parquet(folder)
+        stamp_in_name_order(spark, folder)
+        return
+    fs, target = hadoop_path(spark, folder)
+    if fs.exists(target):
+        raise FileExistsError(folder)
+    staged = f"{folder.rstrip('/')}-{uuid.uuid4().hex[:8]}"
+    files.parquet(staged)
+    stamp_in_name_order(spark, staged)
+    if not fs.rename(hadoop_path(spark, staged)[1], target):
+        raise OSError(f"cannot move {staged} to {folder}")
 
 
 def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
