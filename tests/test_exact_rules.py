@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 from trajspark.functions.timefmt import relative_seconds
 from trajspark.operators.locate import first_zone, locate_cells
 from trajspark.operators.quadtree import quad_leaves
-from trajspark.plans import cellq
+from trajspark.plans import cellq, ingest
 from trajspark.sources.gps_lines import parse_fields, split_fields
 from trajspark.sources.messages import classify_messages
 from trajspark.sources.tables import read_table
@@ -72,3 +72,25 @@ def test_exported_cells_read_back(spark):
     cells = spark.createDataFrame([(1, 0.1, -1e-12, 1 / 3, 1e300), (2, 0.0, 0.0, 1.0, 1.0)], CELL)
     back = cellq.cells_from_text(cellq.cells_text(cells).select(F.col("text").alias("value")))
     assert sorted(back.collect()) == sorted(cells.collect())
+
+
+def test_gps_files_by_pattern(spark, tmp_path):
+    # Made-up lines; the first ends in a carriage return, the last holds letters.
+    line = "20250301000010,000001,0.5,0.5,1.0,2.0,0,1,0,20250301000020"
+    for name, text in (("2025-03-01/Info-01", f"{line}\r\n{line}\n"), ("2025-03-02/Info-02", "abc\n"), ("other/Info-01", line)):
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes(text.encode())
+    ids = spark.createDataFrame([("000001", 5)], "raw_id string, dense_id long")
+    cells = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0)], "cell_id long, x1 double, y1 double, x2 double, y2 double")
+    rows = ingest.load_gps_files(f"{tmp_path}/2025-*/Info-*", ids, cells, str(tmp_path / "out")).collect()
+    assert [(r.file, r.taxi_id, r.t, r.cell_id) for r in rows] == [("2025-03-01/Info-01", 5, 10, 1)] * 2
+    bad = ingest.quarantine(spark, str(tmp_path / "out")).collect()
+    assert [(r.file, r.reason) for r in bad] == [("2025-03-02/Info-02", "arity")]
+
+
+def test_import_cells_rejects_bad_lines(spark, tmp_path):
+    good = ["7 q1 0.5 0 1e0 1", "3\tq0 0 0 .5 1"]
+    bad = ["1 q0 0 0 1", "1  q0 0 0 1 1", "x q0 0 0 1 1", "1 q0 0 0 NaN 1", "1 q0 0 0 1d 1", ""]
+    (tmp_path / "cells.txt").write_text("\n".join(good + bad))
+    stored = cellq.import_cells(spark, str(tmp_path / "cells.txt"), str(tmp_path / "store")).orderBy("pos")
+    assert [tuple(r) for r in stored.collect()] == [(3, 0.0, 0.0, 0.5, 1.0, 0), (7, 0.5, 0.0, 1.0, 1.0, 1)]

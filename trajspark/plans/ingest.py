@@ -12,7 +12,7 @@ from trajspark.operators.samples import dedupe_samples, record_text, unpivot_fla
 from trajspark.plans.sql_common import GPS_CTES, REC_SQL, SAMPLE_COLS
 from trajspark.session import run_dir
 from trajspark.sources.gps_lines import (
-    SAMPLE_COLUMNS, classify_lines, parse_valid, rejected_lines, valid_samples,
+    SAMPLE_COLUMNS, classify_lines, parse_valid, read_gps_files, rejected_lines, valid_samples,
 )
 from trajspark.sources.tables import read_table
 
@@ -39,15 +39,32 @@ def samples(spark: SparkSession, base_dir: str, file_filter=None) -> DataFrame:
     )
 
 
-def parse_to_tables(spark: SparkSession, base_dir: str, out: str, file_filter=None) -> DataFrame:
-    """Parse every line once into ``out/parsed``, partitioned by ``kind``:
-    ``kind=sample`` holds the valid samples, ``kind=reject`` the quarantine
-    rows (line id, file, reason).  One pass writes both; each reader prunes to
-    its partition.  Returns the valid samples read back."""
-    c = classified(spark, base_dir, file_filter)
+def _write_parsed(classified_lines: DataFrame, out: str) -> DataFrame:
+    """Write lines with their reasons and values to ``out/parsed``, partitioned
+    by ``kind``: ``kind=sample`` holds the valid ones, ``kind=reject`` the
+    quarantine.  One pass writes both; each reader prunes to its partition.
+    Returns the valid ones read back."""
     kind = F.when(F.col("reason").isNull(), F.lit("sample")).otherwise(F.lit("reject"))
-    c.withColumn("kind", kind).write.partitionBy("kind").parquet(f"{out}/parsed")
-    return valid_samples(spark.read.parquet(f"{out}/parsed").where(F.col("kind") == "sample"))
+    classified_lines.withColumn("kind", kind).write.partitionBy("kind").parquet(f"{out}/parsed")
+    read = classified_lines.sparkSession.read.schema(f"{_ddl(classified_lines)}, kind string")
+    return read.parquet(f"{out}/parsed").where(F.col("kind") == "sample")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
+def parse_to_tables(spark: SparkSession, base_dir: str, out: str, file_filter=None) -> DataFrame:
+    """Parse every line once, samples and quarantine apart; returns the valid samples."""
+    return valid_samples(_write_parsed(classified(spark, base_dir, file_filter), out))
+
+
+def load_gps_files(files: str, taxi_map: DataFrame, cells: DataFrame, out: str) -> DataFrame:
+    """Samples of the text files that match the path pattern ``files``, with the
+    folder and name of their file.  Samples and rejected lines are kept under
+    ``out``; ``quarantine`` reads the latter."""
+    parsed = _write_parsed(classify_lines(read_gps_files(taxi_map.sparkSession, files), taxi_map, cells), out)
+    return parsed.select("file", *(c for c in SAMPLE_COLUMNS if c != "line_id"))
 
 
 def quarantine(spark: SparkSession, out: str) -> DataFrame:

@@ -205,6 +205,21 @@ STREAM_ID_COUNTS_SQL = f"""WITH {MSG_CTES}
 SELECT taxi_id, count(*) AS total FROM m_parsed WHERE cell_id <> -1 AND taxi_id < 100 GROUP BY taxi_id"""
 
 
+def stream_last_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest message of each taxi, by its time and then its id, however late others arrive.  Each batch leaves
+    its newest message per taxi; the newest of those is the answer at any moment."""
+    values = ("msg_id", "lo", "la", "s", "cell_id")
+    newest = lambda rows: rows.groupBy("taxi_id").agg(F.max(F.struct("t", *values)).alias("m")).select(
+        "taxi_id", "m.msg_id", "m.t", "m.lo", "m.la", "m.s", "m.cell_id")
+    _, batches = _foreach_batch_job(spark, base_dir, "stream_last_positions", newest)
+    return newest(batches)
+
+
+STREAM_LAST_POSITIONS_SQL = f"""WITH {MSG_CTES}
+SELECT taxi_id, msg_id, t, lo, la, s, cell_id FROM m_parsed
+QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY t DESC, msg_id DESC) = 1"""
+
+
 def stream_replay(spark: SparkSession, base_dir: str, n_files: int | None = None) -> DataFrame:
     """Replay clean samples as a stream delivering whole seconds in time order."""
     out = run_dir(spark, "stream_replay")

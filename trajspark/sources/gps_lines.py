@@ -18,7 +18,7 @@ cell (``-1`` when none).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.functions.timefmt import (
@@ -40,6 +40,14 @@ _FIELD_NAMES = ("f_time", "f_id", "f_lon", "f_lat", "f_speed", "f_angle",
                 "f_a1", "f_a2", "f_a3", "f_end")
 
 
+def read_gps_files(spark: SparkSession, files: str) -> DataFrame:
+    """Lines of the text files that match the path pattern ``files``, which only a
+    newline ends.  ``file`` is the last folder and the name; lines have no ``line_id``."""
+    text = spark.read.schema("line string").option("lineSep", "\n").text(files)
+    name = F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0)
+    return text.select(F.lit(None).cast("long").alias("line_id"), name.alias("file"), "line")
+
+
 def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the cleaned field count ``n_fields`` and the ten trimmed fields."""
     cleaned = F.regexp_replace(F.col(line_col), r"\r\z", "")
