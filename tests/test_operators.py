@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -163,8 +164,10 @@ def _greedy(rows, threshold):
     return out
 
 
-def test_greedy_chunks_match_sequential_rule(spark):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_greedy_chunks_match_sequential_rule(spark, batch_rows):
     from trajspark.operators.chunks import greedy_chunks
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
 
     rnd = random.Random(11)
     rows = []
@@ -176,6 +179,7 @@ def test_greedy_chunks_match_sequential_rule(spark):
         got = {(r["key"], r["chunk"]): (r["n"], r["size"], r["begin_t"], r["end_t"])
                for r in greedy_chunks(df, "k", ["o"], "size", "t", threshold, num_partitions=13).collect()}
         assert got == _greedy(rows, threshold)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def _nearest_brute(points, cells, k):

@@ -12,11 +12,10 @@ rows cannot simply go to one task.  Instead:
    close position follows from prefix sums, and the rest of the stretch is
    determined by that position; the summary has one row per distinct first
    close (at most threshold / smallest line + 1 rows) plus one for its last key;
-3. the summaries (a few rows per partition, independent of the data size per
-   partition) are chained in partition order to find the open size and chunk
-   number each partition starts with;
-4. each partition emits its chunk pieces, and pieces of a chunk that crosses a
-   partition boundary are combined by an aggregate.
+3. the summaries of each key are chained in partition order, one task per key,
+   to find the open size and chunk number each partition starts with;
+4. each partition, joined with its start, emits chunk pieces batch by batch, and
+   pieces of a chunk that crosses a boundary are combined by an aggregate.
 
 Per-partition work runs on Arrow batches with numpy; Spark does the
 partitioning, ordering and the final aggregation.
@@ -40,6 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUMMARY_SCHEMA = ("pid long, key long, part string, single boolean, c_lo long, c_hi long, "
                   "closes long, c_out long")
+START_SCHEMA = "_pid long, _open long, _chunk long"
 PIECE_SCHEMA = "key long, chunk long, n long, size long, begin_t long, end_t long"
 
 
@@ -132,55 +132,47 @@ def _summarise(threshold: int):
     return run
 
 
-def _resolve(summary: pd.DataFrame) -> dict[int, tuple[int, int, int]]:
-    """pid -> (first key, open size carried in, chunks closed before) by chaining partitions."""
-    starts: dict[int, tuple[int, int, int]] = {}
-    carry_key, carry_c, carry_closes = None, 0, 0
-    for pid, grp in summary.sort_values("pid").groupby("pid", sort=True):
-        first = grp[grp["part"] == "first"]
-        key = int(first["key"].iloc[0])
-        if key == carry_key:
-            c_in, before = carry_c, carry_closes
-        else:
-            c_in, before = 0, 0
-        starts[int(pid)] = (key, c_in, before)
-        hit = first[(first["c_lo"] <= c_in) & (first["c_hi"] >= c_in)].iloc[0]
-        if bool(first["single"].iloc[0]):
-            c_out = int(hit["c_out"])
-            carry_key = key
-            carry_c = c_in - c_out if c_out < 0 else c_out
-            carry_closes = before + int(hit["closes"])
-        else:
-            last = grp[grp["part"] == "last"].iloc[0]
-            carry_key, carry_c, carry_closes = int(last["key"]), int(last["c_out"]), int(last["closes"])
-    return starts
-
-
-def _pieces(threshold: int, starts: dict):
+def _starts(summary: pd.DataFrame) -> pd.DataFrame:
+    """For each partition that begins with this key: the size of the chunk open there, and its number."""
+    starts = []
+    size, chunk = 0, 0
+    for pid, rows in summary.groupby("pid", sort=True):
+        if rows["part"].iloc[0] == "last":
+            size, chunk = int(rows["c_out"].iloc[0]), int(rows["closes"].iloc[0])
+            continue
+        starts.append((pid, size, chunk))
+        hit = rows[(rows["c_lo"] <= size) & (rows["c_hi"] >= size)].iloc[0]
+        size = int(size - hit["c_out"] if hit["c_out"] < 0 else hit["c_out"])
+        chunk += int(hit["closes"])
+    return pd.DataFrame(starts, columns=["_pid", "_open", "_chunk"])
+
+
+def _pieces(threshold: int):
     def run(batches):
-        pdf = _partition(batches)
-        if pdf is None:
-            return
-        pid = int(pdf["_pid"].iloc[0])
-        keys = pdf["_key"].to_numpy()
-        sizes = pdf["_size"].to_numpy(dtype=np.int64)
-        ts = pdf["_t"].to_numpy(dtype=np.int64)
-        out = []
-        for ri, (s, e) in enumerate(_runs(keys)):
-            key = int(keys[s])
-            acc, chunk = (starts[pid][1], starts[pid][2]) if ri == 0 and starts[pid][0] == key else (0, 0)
-            r = _Run(sizes[s:e], threshold)
-            pos = 0
-            while pos < r.n:
-                j = r.close_from(pos, acc)
-                stop = min(j, r.n - 1)
-                seg = slice(s + pos, s + stop + 1)
-                out.append((key, chunk, stop - pos + 1, int(sizes[seg].sum()), int(ts[seg].min()), int(ts[seg].max())))
-                if j < r.n:
-                    chunk += 1
-                acc = 0
-                pos = stop + 1
-        yield pd.DataFrame(out, columns=["key", "chunk", "n", "size", "begin_t", "end_t"])
+        key = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if key is None:
+                key, acc, chunk = (int(pdf[c].iloc[0]) for c in ("_key", "_open", "_chunk"))
+            keys = pdf["_key"].to_numpy()
+            sizes = pdf["_size"].to_numpy(dtype=np.int64)
+            ts = pdf["_t"].to_numpy(dtype=np.int64)
+            out = []
+            for s, e in _runs(keys):
+                if keys[s] != key:
+                    key, acc, chunk = int(keys[s]), 0, 0
+                r = _Run(sizes[s:e], threshold)
+                pos = 0
+                while pos < r.n:
+                    j = r.close_from(pos, acc)
+                    stop = min(j, r.n - 1)
+                    seg = slice(s + pos, s + stop + 1)
+                    size = int(sizes[seg].sum())
+                    out.append((key, chunk, stop - pos + 1, size, int(ts[seg].min()), int(ts[seg].max())))
+                    acc, chunk = (0, chunk + 1) if j < r.n else (acc + size, chunk)
+                    pos = stop + 1
+            yield pd.DataFrame(out, columns=["key", "chunk", "n", "size", "begin_t", "end_t"])
     return run
 
 
@@ -199,11 +191,9 @@ def greedy_chunks(df: DataFrame, key: str, order_cols: list[str], size_col: str,
         .select("_pid", "_key", "_size", "_t")
         .checkpoint(eager=True)
     )
-    summary = prepared.mapInPandas(_summarise(threshold), SUMMARY_SCHEMA).toPandas()
-    if summary.empty:
-        return spark.createDataFrame([], PIECE_SCHEMA)
-    starts = _resolve(summary)
-    pieces = prepared.mapInPandas(_pieces(threshold, starts), PIECE_SCHEMA)
+    starts = prepared.mapInPandas(_summarise(threshold), SUMMARY_SCHEMA).groupBy("key").applyInPandas(_starts, START_SCHEMA)
+    # One row per partition, so the broadcast is small; it leaves the rows in their order.
+    pieces = prepared.join(F.broadcast(starts), "_pid").mapInPandas(_pieces(threshold), PIECE_SCHEMA)
     return pieces.groupBy("key", "chunk").agg(
         F.sum("n").alias("n"), F.sum("size").alias("size"),
         F.min("begin_t").alias("begin_t"), F.max("end_t").alias("end_t"))
