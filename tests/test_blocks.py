@@ -28,6 +28,14 @@ def test_incremental_update_equals_full_build(spark):
     assert s1 == s2
 
 
+def test_incremental_update_takes_in_all_files(spark):
+    base = data_dir("sf0.01")
+    rows = lambda manifest: sorted(map(tuple, manifest.select(*B.MANIFEST_COLUMNS).collect()))
+    updated = blockq.incremental_block_update(spark, base)
+    assert rows(updated) == rows(blockq.build_blocks(spark, base))
+    assert updated.where("updated").count() > 0
+
+
 def test_failed_merge_leaves_the_store(spark, tmp_path):
     cells = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 1.0)], "cell_id long, x1 double, y1 double, x2 double, y2 double")
     rows = spark.createDataFrame(

@@ -325,22 +325,26 @@ SELECT cell_id, car_hash, begin_t, end_t, n_samples, run FROM (
   FROM u) WHERE rn = 1"""
 
 
-def incremental_block_update(spark: SparkSession, base_dir: str, through: str = "2025-03-19",
-                             new_day: str = "2025-03-20") -> DataFrame:
+def incremental_block_update(spark: SparkSession, base_dir: str, through: str | None = None,
+                             new_day: str | None = None) -> DataFrame:
     """Build a store from the files of days up to ``through``, then merge the
-    files of ``new_day`` (which also carry late lines of earlier days).
+    later files up to ``new_day`` (which also carry late lines of earlier days).
 
-    Returns the updated manifest; ``updated`` marks the rebuilt (cell, car
-    hash) groups.  The result equals a full build over all files up to the
-    new day.
+    Without dates, ``new_day`` is the last delivery day of the data and
+    ``through`` the day before it.  Returns the updated manifest; ``updated``
+    marks the rebuilt (cell, car hash) groups.  The result equals a full build
+    over all files up to the new day.
     """
     import datetime as dt
 
-    after = (dt.date.fromisoformat(through) + dt.timedelta(days=1)).isoformat()
+    if new_day is None:
+        last = read_table(spark, base_dir, "gps_lines").agg(F.max(F.substring("file", 1, 10))).first()[0]
+        new_day = last or dt.date.min.isoformat()
+    after = (dt.date.fromisoformat(through) + dt.timedelta(days=1)).isoformat() if through else new_day
     end = (dt.date.fromisoformat(new_day) + dt.timedelta(days=1)).isoformat()
-    store = build_store(spark, base_dir, F.col("file") < F.lit(after), tag=f"incremental-{through}")
-    day = (F.col("file") >= F.lit(new_day)) & (F.col("file") < F.lit(end))
-    cls = ingest.classified(spark, base_dir, day)
+    store = build_store(spark, base_dir, F.col("file") < F.lit(after), tag=f"incremental-{through or 'before-' + new_day}")
+    later = (F.col("file") >= F.lit(after)) & (F.col("file") < F.lit(end))
+    cls = ingest.classified(spark, base_dir, later)
     rejected_lines(cls).write.parquet(f"{run_dir(spark, 'incremental_block_update')}/quarantine")
     new = dedupe_samples(valid_samples(cls))
     cells = read_table(spark, base_dir, "space_cells")
