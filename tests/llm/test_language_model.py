@@ -21,13 +21,16 @@ def two_tongues(seed: int) -> str:
 
 
 def test_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([(n, two_tongues(n)) for n in range(200)], "doc_id long, text string")
-    model = language_model.train(docs, most_contexts=4)
-    assert model.frequent[:2] in ([b"the", b"der"], [b"der", b"the"])
-    rows = model.words.collect()
-    own, parent = np.array([r.own for r in rows]), np.array([r.parent for r in rows])
-    unseen = model.shared.parent(np.zeros(1), np.zeros(1))[0]
-    assert own.sum(0) + model.shared.backing() * (parent.sum() + unseen) == pytest.approx(1, abs=0.02)
+    """After every word, over all known words and the unseen one."""
+    texts = [two_tongues(n) for n in range(200)]
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    gains = {r.key: r.value for r in model.values.where("not alone").collect()}
+    shares = model.shares.toPandas().set_index("word")
+    assert len(shares) == model.words == len({word for text in texts for word in text.split()}) + 1
+    for before in language_model.numbered([b"the", b"der", b"en1", b"de7", language_model.END]):
+        pairs = language_model.pair_keys(np.repeat(before, len(shares)), shares.index.to_numpy())
+        together = 10 ** np.array([gains.get(pair, 0.0) for pair in pairs.tolist()])
+        assert shares.left[before] * ((shares.parent * together).sum() + 10**model.unseen) == pytest.approx(1, abs=1e-3)
 
 
 def test_counts_and_both_ways_of_scoring(spark, odd_docs):
@@ -56,6 +59,16 @@ def test_held_out_texts_are_predicted_better(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) * 0.95
 
 
+def test_the_word_right_before_counts(spark):
+    """Made-up texts in which rare words come in fixed pairs; the same words in another order are much less likely."""
+    pick = random.Random(5)
+    text = lambda: " ".join(f"the a{n} b{n}" for n in (pick.randrange(300) for _ in range(60)))
+    model = language_model.train(spark.createDataFrame([(n, text()) for n in range(200)], "doc_id long, text string"))
+    asked = [(0, " ".join(f"the a{n} b{n}" for n in range(50))), (1, " ".join(f"the a{n} b{(n + 1) % 50}" for n in range(50)))]
+    kept, mixed = [r.score for r in language_model.score(spark.createDataFrame(asked, "doc_id long, text string"), model, ["doc_id"]).orderBy("doc.doc_id").collect()]
+    assert kept > mixed + 50
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     nothing = language_model.train(no_docs)
     assert all(r.score == 0 and r.n_known == 0 for r in language_model.score(odd_docs, nothing, ["doc_id"]).collect())

@@ -1,18 +1,21 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor language model.
 
-Every context has a Chinese restaurant in which the words that follow it are seated; new tables send a customer to the
-restaurant of all words, the parent that the contexts share, and its new tables draw from a uniform base. A word's
-context is the last of the corpus's most frequent words before it: in mixed text those tell language and construction.
+Every word has a Chinese restaurant in which the words that come right after it are seated; new tables send a customer to
+the restaurant of all words, the parent that all share, and its new tables draw from a uniform base. The end of a text is
+also what comes before its first word, so each word is as often a context as it is a word.
 
-Given the number of tables in each restaurant, words don't depend on each other. So Gibbs sampling reseats all words in
-parallel, and only those totals are exchanged between rounds. Probabilities are averaged over the samples.
+Gibbs sampling reseats all pairs of words in parallel, given the tables of each context and the parent's probabilities;
+those totals are exchanged between rounds. A pair seen once has one table and needs no draw.
+
+Words are known by 64-bit hashes and pairs by a mix of two. Among a billion pairs, the chance that any two share a
+number is about 3%.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,11 @@ from pyspark.sql import functions as F
 
 from trajspark.llm.tables import portions, settle
 
-# Frequent words that are contexts; context 0 is for the words before the first of them.
-CONTEXTS = 15
-# The most frequent words are scored where the text is read; all others are joined with their probabilities.
-NEAR_WORDS = 200_000
+# The most frequent words and pairs are scored where the text is read; all others are joined with their values.
+NEAR_WORDS = 1_000_000
 END = b""
 ROUNDS, SWEEPS = 3, 4
+STRENGTH = 1.0
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -39,71 +41,55 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, list[bytes], np.ndarray
     return np.asarray(coded.indices, np.int64), coded.dictionary.to_pylist(), np.array([len(x) for x in split])
 
 
-def contexts(words: np.ndarray, vocabulary: list[bytes], counts: np.ndarray, frequent: list[bytes]) -> np.ndarray:
-    """For each token the last frequent word before it in its text: its place in ``frequent`` from 1, or 0."""
-    number = {word: n + 1 for n, word in enumerate(frequent)}
-    own = np.array([number.get(word, 0) for word in vocabulary], np.int64)[words]
-    last = np.maximum.accumulate(np.where(own > 0, np.arange(len(own)), -1))
-    before = np.concatenate([[-1], last[:-1]])
-    starts = np.repeat(np.cumsum(counts) - counts, counts)
-    return np.where(before >= starts, own[before], 0)
+def numbered(vocabulary: list[bytes]) -> np.ndarray:
+    """The 64-bit hash of each word."""
+    return np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in vocabulary), np.int64)
 
 
-def frequent_words(texts: DataFrame, most: int) -> list[bytes]:
-    """The most frequent words, from all words that are at least a thousandth of some stretch of text."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[bytes] = Counter()
-        for batch in batches:
-            for part in portions(batch, "text"):
-                words, vocabulary, _ = tokens(part["text"].to_pylist())
-                seen = np.bincount(words, minlength=len(vocabulary))
-                total.update({vocabulary[n]: int(seen[n]) for n in np.flatnonzero(seen >= max(2, len(words) / 1000)) if vocabulary[n]})
-        yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.binary()), pa.array(total.values(), pa.int64())], ["word", "seen"])
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The number of each pair of hashed words."""
+    bits = before.view(np.uint64)
+    return (bits << np.uint64(1) | bits >> np.uint64(63)).view(np.int64) ^ word
+
 
-    seen = texts.mapInArrow(count, "word binary, seen long").groupBy("word").agg(F.sum("seen").alias("seen"))
-    return [bytes(r.word) for r in seen.orderBy(F.desc("seen"), "word").limit(most).collect()]
+def words_before(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The word right before each token; before the first of a text, its END."""
+    before = np.roll(words, 1)
+    ends = np.cumsum(counts) - 1
+    before[ends - counts + 1] = words[ends]
+    return before
 
 
-def count_words(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """One row per word: how often it follows each context (c0, c1, ...)."""
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often each word comes right after each other word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch, "text", 16_000_000):
                 words, vocabulary, counts = tokens(part["text"].to_pylist())
-                width = len(frequent) + 1
-                pair, seen = np.unique(words * width + contexts(words, vocabulary, counts, frequent), return_counts=True)
-                word = pa.array(vocabulary, pa.binary()).take(pa.array(pair // width))
-                yield pa.RecordBatch.from_arrays([word, pa.array((pair % width).astype(np.int32)), pa.array(seen)], ["word", "context", "seen"])
+                pair, seen = np.unique(words_before(words, counts) * len(vocabulary) + words, return_counts=True)
+                number = numbered(vocabulary)
+                columns = [pa.array(number[pair // len(vocabulary)]), pa.array(number[pair % len(vocabulary)]), pa.array(seen)]
+                yield pa.RecordBatch.from_arrays(columns, ["before", "word", "seen"])
 
-    pairs = texts.mapInArrow(count, "word binary, context int, seen long")
-    columns = [F.coalesce(F.sum(F.when(F.col("context") == n, F.col("seen"))), F.lit(0)).alias(f"c{n}") for n in range(len(frequent) + 1)]
-    return pairs.groupBy("word").agg(*columns)
+    return texts.mapInArrow(count, "before long, word long, seen long").groupBy("before", "word").agg(F.sum("seen").alias("seen"))
 
 
 @dataclass
-class Restaurants:
-    """What all words share: customers and tables of each context and of the parent, discounts and strengths."""
+class Parent:
+    """Totals of the restaurant of all words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
+    customers: float
+    tables: float
     words: int
     discount: float
-    parent_discount: float
-    strength: float = 1.0
 
-    def new_table(self) -> np.ndarray:
-        """Weight of opening a table, by context."""
-        return self.strength + self.discount * self.tables
+    def new_table(self) -> float:
+        """Weight of a new table for one word; the base has one unseen word."""
+        return (STRENGTH + self.discount * self.tables) / (self.words + 1)
 
-    def backing(self) -> np.ndarray:
-        """Part of each context's probability that comes from the parent."""
-        return self.new_table() / (self.customers + self.strength)
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with these customers and tables; the base has one unseen word."""
-        new = (self.strength + self.parent_discount * self.parent_tables) / (self.words + 1)
-        return (customers - self.parent_discount * tables + new) / (self.tables.sum() + self.strength)
+    def probability(self, customers, tables):
+        """The probability of words with these customers and tables, as numbers or columns."""
+        return (customers - self.discount * tables + self.new_table()) / (self.customers + STRENGTH)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, draw: np.random.Generator) -> np.ndarray:
@@ -122,79 +108,79 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, draw: np.rando
     return tables
 
 
-def sample(counts: np.ndarray, shared: Restaurants, sweeps: int, draw: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
-    """Reseat words with the given counts by context. Means over the later half of ``sweeps``: tables by context, the
-    parent's tables, each word's own part in every context, and its probability in the parent."""
-    tables = (counts > 0).astype(float)
-    parent_tables = np.ones(len(counts))
-    kept, sums = 0, [np.zeros(counts.shape[1]), 0.0, np.zeros(counts.shape), np.zeros(len(counts))]
-    for sweep in range(sweeps):
-        back = shared.parent(tables.sum(1), parent_tables)
-        tables = seat(counts.ravel(), (back[:, None] * shared.new_table()).ravel(), shared.discount, draw).reshape(counts.shape)
-        base = (shared.strength + shared.parent_discount * shared.parent_tables) / (shared.words + 1)
-        parent_tables = seat(tables.sum(1), np.full(len(counts), base), shared.parent_discount, draw)
-        if sweep >= sweeps // 2:
-            kept += 1
-            own = (counts - shared.discount * tables) / (shared.customers + shared.strength)
-            for n, value in enumerate((tables.sum(0), parent_tables.sum(), own, shared.parent(tables.sum(1), parent_tables))):
-                sums[n] = sums[n] + value
-    return tuple(x / max(kept, 1) for x in sums)
+def reseat(rows: DataFrame, discount: float, sweeps: int) -> DataFrame:
+    """Replace ``new``, the weight of a new table, by ``tables``: the mean of ``sweeps`` seatings of ``seen`` customers."""
+    kept = [x for x in rows.columns if x != "new"]
+
+    def draw_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                draw = np.random.default_rng(abs(batch["word"][0].as_py()))
+                customers, new = np.asarray(batch["seen"], float), np.asarray(batch["new"], float)
+                tables = sum(seat(customers, new, discount, draw) for _ in range(sweeps)) / sweeps
+                yield pa.RecordBatch.from_arrays([*(batch[x] for x in kept), pa.array(tables)], [*kept, "tables"])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*kept).dtypes)
+    return rows.mapInArrow(draw_tables, f"{schema}, tables double")
 
 
 @dataclass
 class LanguageModel:
-    """``words`` has, for each training word, its count, its own part by context and its probability in the parent."""
-
-    frequent: list[bytes]
-    shared: Restaurants
-    total: int
-    words: DataFrame
+    """``shares`` has for each training word its probability in the ``parent`` and the part that its own restaurant has
+    ``left`` to the parent. ``values`` has a row for each training word (``alone``) and each pair of neighbours.
 
+    A word's ``value`` is the log10 of the product of its two shares, a pair's what having been seen together adds. As
+    each word of a text is a context once, the text's log10 probability is the sum over its words and pairs.
+    """
 
-def blocks_of_words(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.random.Generator]]:
-    """Batches with their counts as a matrix, and random numbers that depend on the batch's first word alone."""
-    for batch in batches:
-        if len(batch):
-            seed = np.frombuffer(batch["word"][0].as_py() + b"words", np.uint8)
-            yield batch, np.stack([np.asarray(batch[f"c{n}"], float) for n in range(width)], 1), np.random.default_rng(seed)
+    total: int
+    words: int
+    unseen: float
+    shares: DataFrame
+    values: DataFrame
 
 
-def train(docs: DataFrame, text_col: str = "text", most_contexts: int = CONTEXTS, rounds: int = ROUNDS, sweeps: int = SWEEPS) -> LanguageModel:
+def train(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS, sweeps: int = SWEEPS) -> LanguageModel:
     """Learn from the whole texts of all rows. Null texts count as empty; without rows only the base is left."""
-    texts = docs.select(F.col(text_col).alias("text"))
-    frequent = frequent_words(texts, most_contexts)
-    width = len(frequent) + 1
-    names = [f"c{n}" for n in range(width)]
-    counted = settle(count_words(texts, frequent), "word-counts")
-    once_twice = [F.sum(sum((F.col(x) == n).cast("long") for x in names)) for n in (1, 2)]
-    all_once_twice = [F.sum((sum(F.col(x) for x in names) == n).cast("long")) for n in (1, 2)]
-    found = counted.agg(
-        F.count("*"), *once_twice, *all_once_twice, *(F.sum(x) for x in names), *(F.sum((F.col(x) > 0).cast("long")) for x in names)
+    pairs = settle(count_pairs(docs.select(F.col(text_col).alias("text"))), "word-pairs")
+    often = lambda n: F.coalesce(F.sum((F.col("seen") == n).cast("long")), F.lit(0))
+    discount_of = lambda one, two: min(0.95, max(0.05, (one + 0.5) / (one + 2 * two + 1)))
+    discount = discount_of(*pairs.agg(often(1), often(2)).first())
+    followed = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("after"), often(1).alias("after_once"))
+    words = pairs.groupBy("word").agg(F.sum("seen").alias("total"), F.count("*").alias("sent"), often(1).alias("sent_once"))
+    # Tables of the word's own restaurant (after) and its tables in all others, the parent's customers (sent).
+    counted = settle(words.join(followed, "word"), "word-counts")
+    number, total, sent, one, two = counted.agg(
+        F.count("*"), *(F.coalesce(F.sum(x), F.lit(0)) for x in ("total", "sent")), *(F.sum((F.col("total") == n).cast("long")) for n in (1, 2))
     ).first()
-    number, one, two, all_one, all_two, *rest = [x or 0 for x in found]
-    discount = lambda a, b: min(0.95, max(0.05, (a + 0.5) / (a + 2 * b + 1)))
-    shared = Restaurants(
-        np.array(rest[:width], float), np.array(rest[width:], float), float(number), number, discount(one, two), discount(all_one, all_two)
-    )
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, counts, draw in blocks_of_words(batches, width):
-            tables, parent_tables, _, _ = sample(counts, shared, sweeps, draw)
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*tables, parent_tables)], [f"t{n}" for n in range(width + 1)])
-
+    parent = Parent(float(sent), float(number), number, discount_of(one or 0, two or 0))
+    state = counted.select("word", "total", F.col("after").cast("double"), F.col("sent").cast("double"), F.lit(1.0).alias("tables"))
+    own_weight = STRENGTH + discount * F.col("after")
+    weighed = lambda rows: rows.join(state.select(F.col("word").alias("before"), own_weight.alias("weight")), "before").join(
+        state.select("word", parent.probability(F.col("sent"), F.col("tables")).alias("parent")), "word")
+
+    repeated = pairs.where("seen > 1")
+    seated = repeated.withColumn("tables", F.lit(1.0))
     for _ in range(rounds if number else 0):
-        schema = ", ".join(f"t{n} double" for n in range(width + 1))
-        sums = counted.mapInArrow(totals, schema).agg(*(F.sum(f"t{n}") for n in range(width + 1))).first()
-        shared.tables, shared.parent_tables = np.array(sums[:width]), sums[width]
-
-    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, counts, draw in blocks_of_words(batches, width):
-            _, _, own, parent = sample(counts, shared, sweeps, draw)
-            parts = pa.FixedSizeListArray.from_arrays(pa.array(own.ravel().astype(np.float32)), width).cast(pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(counts.sum(1).astype(np.int64)), parts, pa.array(parent)], ["word", "seen", "own", "parent"])
-
-    words = counted.mapInArrow(probabilities, "word binary, seen long, own array<float>, parent double")
-    return LanguageModel(frequent, shared, int(sum(rest[:width])), settle(words, "word-probabilities"))
+        new = weighed(repeated).select("before", "word", "seen", (F.col("weight") * F.col("parent")).alias("new"))
+        seated = settle(reseat(new, discount, sweeps), "pair-tables")
+        after = seated.groupBy(F.col("before").alias("word")).agg(F.sum("tables").alias("more_after"))
+        above = seated.groupBy("word").agg(F.sum("tables").alias("more_sent"))
+        sums = counted.join(after, "word", "left").join(above, "word", "left").select(
+            "word", "total", *((F.col(f"{x}_once") + F.coalesce(f"more_{x}", F.lit(0.0))).alias(x) for x in ("after", "sent")))
+        customers = sums.withColumns({"seen": F.round("sent"), "new": F.lit(parent.new_table())})
+        state = settle(reseat(customers, parent.discount, sweeps), "word-tables")
+        parent.customers, parent.tables = state.agg(F.sum("sent"), F.sum("tables")).first()
+
+    tables = pairs.where("seen = 1").withColumn("tables", F.lit(1.0)).unionByName(seated)
+    gain = F.log10(1 + (F.col("seen") - discount * F.col("tables")) / (F.col("weight") * F.col("parent")))
+    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
+    together = weighed(tables).select(turned.bitwiseXOR(F.col("word")).alias("key"), F.lit(False).alias("alone"), "seen", gain.cast("float").alias("value"))
+    shares = state.select(
+        "word", "total", (own_weight / (F.col("total") + STRENGTH)).alias("left"), parent.probability(F.col("sent"), F.col("tables")).alias("parent"))
+    alone = shares.select(F.col("word").alias("key"), F.lit(True).alias("alone"), F.col("total").alias("seen"), F.log10(F.col("left") * F.col("parent")).cast("float").alias("value"))
+    values = settle(alone.unionByName(together), "word-values")
+    return LanguageModel(int(total), number, float(np.log10(parent.probability(0.0, 0.0))), shares, values)
 
 
 def score(docs: DataFrame, model: LanguageModel, carry: list[str], text_col: str = "text", near_words: int = NEAR_WORDS) -> DataFrame:
@@ -204,56 +190,57 @@ def score(docs: DataFrame, model: LanguageModel, carry: list[str], text_col: str
     ``base_score`` is that of add-one word frequencies. ``n_known`` counts tokens seen in training. A null text
     counts as empty and consists of its end.
     """
-    shared, frequent, width = model.shared, model.frequent, len(model.frequent) + 1
-    backing, unseen = shared.backing(), float(shared.parent(np.zeros(1), np.zeros(1))[0])
-    smoothing = float(np.log10(model.total + shared.words + 1))
-    limit = model.words.agg(F.percentile_approx("seen", max(0.0, 1 - near_words / max(shared.words, 1)), 10_000)).first()[0] or 0
-    near = model.words.where(F.col("seen") >= max(limit, 2)).limit(near_words).toArrow()
-    place = {word: n for n, word in enumerate(near["word"].to_pylist())}
-    own = np.array(near["own"].combine_chunks().flatten(), float).reshape(-1, width)
-    table = np.log10(own + backing * np.asarray(near["parent"], float)[:, None]).astype(np.float32)
-    base = np.log10(np.asarray(near["seen"], float) + 1) - smoothing
+    smoothing = float(np.log10(model.total + model.words + 1))
+    share = max(0.0, 1 - near_words / max(model.values.count(), 1))
+    limit = model.values.agg(F.percentile_approx("seen", share, 10_000)).first()[0] or 0
+    near = model.values.where(F.col("seen") >= max(limit, 2)).limit(near_words).toArrow().sort_by("key")
+    # The last row is for keys that aren't near.
+    near_keys = np.append(np.asarray(near["key"]), 0)
+    near_alone, near_seen, near_value = (np.append(np.asarray(near[x]), 0) for x in ("alone", "seen", "value"))
     rows = docs.select(F.monotonically_increasing_id().alias("doc_row"), F.struct(*carry).alias("doc"), F.col(text_col).alias("text"))
     numbers = [F.lit(0).cast(kind).alias(name) for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
-    out = rows.select("doc_row", "doc", *numbers, F.lit(b"").alias("word"), F.lit(0).alias("context"))
+    out = rows.select("doc_row", "doc", *numbers, F.lit(0).cast("long").alias("key"), F.lit(True).alias("alone"))
     schema = out.schema
     for column in schema:
         column.nullable = True
 
+    def find(keys: np.ndarray, alone: bool) -> np.ndarray:
+        """Places of keys among the near ones, or -1."""
+        at = np.searchsorted(near_keys[:-1], keys)
+        return np.where((near_keys[at] == keys) & (near_alone[at] == alone) & (at < len(near_keys) - 1), at, -1)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with what its near words add, and a row per other word of a document and context."""
+        """A row per document with what its near words and pairs add, and a row per other word or pair."""
         for batch in batches:
             for part in portions(batch, "text"):
                 words, vocabulary, counts = tokens(part["text"].to_pylist())
-                context = contexts(words, vocabulary, counts, frequent)
+                number = numbered(vocabulary)
                 row = np.repeat(np.arange(len(part)), counts)
-                at = np.array([place.get(word, -1) for word in vocabulary])[words]
-                here = at >= 0
-                added = [np.bincount(row[here], x, len(part)) for x in (None, base[at[here]], table[at[here], context[here]])]
-                pair, times = np.unique((row[~here] * len(vocabulary) + words[~here]) * width + context[~here], return_counts=True)
-                pair, far_context = np.divmod(pair, width)
-                far_row, far_word = np.divmod(pair, len(vocabulary))
-                both = lambda own, far: pa.array(np.concatenate([own, far]))
-                nothing = np.zeros(len(times))
+                word_at, pairs = find(number, True)[words], pair_keys(number[words_before(words, counts)], number[words])
+                pair_at = find(pairs, False)
+                here, both_here = word_at >= 0, pair_at >= 0
+                added = lambda values, which: np.bincount(row[which], values, len(part)).astype(float)
+                base = added(np.log10(near_seen[word_at[here]] + 1) - smoothing, here)
+                value = added(near_value[word_at[here]], here) + added(near_value[pair_at[both_here]], both_here)
+                far_row, far_key = np.append(row[~here], row[~both_here]), np.append(number[words[~here]], pairs[~both_here])
+                doc_row, far = np.asarray(part["doc_row"]), len(far_row)
+                both = lambda own: pa.array(np.append(own, np.zeros(far, own.dtype)))
                 columns = [
-                    both(np.asarray(part["doc_row"]), np.asarray(part["doc_row"])[far_row]),
-                    pa.concat_arrays([part["doc"], pa.nulls(len(times), part["doc"].type)]),
-                    both(counts, times), both(added[0], nothing).cast(pa.int64()), both(added[1], nothing), both(added[2], nothing),
-                    pa.concat_arrays([pa.nulls(len(part), pa.binary()), pa.array(vocabulary, pa.binary()).take(pa.array(far_word))]),
-                    both(np.zeros(len(part), np.int32), far_context.astype(np.int32)),
+                    pa.array(np.append(doc_row, doc_row[far_row])), pa.concat_arrays([part["doc"], pa.nulls(far, part["doc"].type)]),
+                    both(counts), both(np.bincount(row[here], minlength=len(part))), both(base), both(value),
+                    pa.concat_arrays([pa.nulls(len(part), pa.int64()), pa.array(far_key)]), pa.array(np.arange(len(part) + far) < len(part) + (~here).sum()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     parts = settle(rows.mapInArrow(read, schema), "text-scores")
-    far = parts.where("word is not null").select("doc_row", F.col("n_tokens").alias("times"), "word", "context").join(model.words, "word", "left")
-    own_part = F.coalesce(F.element_at("own", F.col("context") + 1), F.lit(0.0))
-    from_parent = F.element_at(F.array(*map(F.lit, backing.tolist())), F.col("context") + 1) * F.coalesce("parent", F.lit(unseen))
+    far = parts.where("key is not null").select("doc_row", "key", "alone").join(model.values, ["key", "alone"], "left")
+    otherwise = F.when(F.col("alone"), F.lit(model.unseen)).otherwise(F.lit(0.0))
     far = far.groupBy("doc_row").agg(
-        F.sum(F.when(F.col("seen").isNotNull(), F.col("times"))).alias("far_known"),
-        F.sum(F.col("times") * (F.log10(F.coalesce("seen", F.lit(0)) + 1) - smoothing)).alias("far_base"),
-        F.sum(F.col("times") * F.log10(own_part + from_parent)).alias("far_score"),
+        F.sum((F.col("alone") & F.col("seen").isNotNull()).cast("long")).alias("far_known"),
+        F.sum(F.when(F.col("alone"), F.log10(F.coalesce("seen", F.lit(0)) + 1) - smoothing)).alias("far_base"),
+        F.sum(F.coalesce(F.col("value").cast("double"), otherwise)).alias("far_score"),
     )
     total = lambda near, more: (F.col(near) + F.coalesce(more, F.lit(0))).alias(near)
-    return parts.where("word is null").join(far, "doc_row", "left").select(
+    return parts.where("key is null").join(far, "doc_row", "left").select(
         "doc", "n_tokens", total("n_known", "far_known"), total("base_score", "far_base"), total("score", "far_score")
     )
