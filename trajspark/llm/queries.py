@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trajspark.llm import exact_dedup, labelled, language_model, mixing, near_dedup, neighbours, packing, quality, sharding, toxicity, warc
+from trajspark.llm import (
+    exact_dedup, labelled, language_model, mixing, near_dedup, neighbours, packing, phrases, quality, sharding, toxicity, warc,
+)
 from trajspark.session import run_dir
 
 
@@ -105,3 +107,8 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", held_out("doc.doc_id").alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
