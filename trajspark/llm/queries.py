@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.llm import (
-    exact_dedup, labelled, language_model, mixing, near_dedup, neighbours, packing, phrases, quality, sharding, toxicity, warc,
+    exact_dedup, labelled, language_model, mixing, near_dedup, neighbours, packing, phrases, quality, rules, runs, sharding,
+    toxicity, warc,
 )
 from trajspark.session import run_dir
 
@@ -112,3 +113,27 @@ def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.mine_phrases(table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: how many, the one with the most periods, and checksums of their list and of
+    the text without the repeats."""
+    found = runs.repeated_words(docs, ["doc_id"])
+    more = lambda x, y: x["length"] * y["period"] > y["length"] * x["period"]
+    none = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    best = F.aggregate("runs", none, lambda best, run: F.when(best.isNull() | more(run, best), run).otherwise(best))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc.doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str, trusted_rows: int = 20_000) -> DataFrame:
+    """Which documents the quality rules keep; at most ``trusted_rows`` of those labelled as good are the trusted texts."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where("quality = 1")
+    trusted = labelled.labelled_sample(docs, good, "quality", trusted_rows, "doc_id", "text")
+    return rules.apply_rules(docs, rules.learn_ratios(docs, trusted), ["doc_id"]).select("doc.doc_id", *rules.COUNTS, "base_failed", "score", "kept")
