@@ -27,7 +27,7 @@ JOBS = {
             "store_region_cells", "scan_store_keys", "assign_zones"],
     streamq: ["parse_messages", "upsert_messages_batch", "stream_ingest_positions", "stream_region_counts",
               "stream_unlocated", "stream_slow_messages", "stream_id_counts", "stream_replay", "stream_last_positions"],
-    trafficq: ["taxi_stops", "cell_hour_speeds"],
+    trafficq: ["taxi_stops", "cell_hour_speeds", "stop_areas", "trip_flows"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
@@ -42,7 +42,7 @@ def test_matches_sql(spark, module, name):
     assert_same(getattr(module, name)(spark, base), duck(base), _sql(module, name))
 
 
-ODD = ["taxi_stops", "cell_hour_speeds", "parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
+ODD = ["stop_areas", "trip_flows", "taxi_stops", "cell_hour_speeds", "parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
        "st_query", "blocks_in_window", "blocks_at_point", "segments", "flags_unpack",
        "validate_windows", "check_cells", "nearest_probe_cells", "parse_messages", "upsert_messages_batch", "scan_store_keys"]
 ODD_CASES = [(m, n) for m, names in JOBS.items() for n in names if n in ODD]
