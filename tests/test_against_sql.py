@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from trajspark.plans import blockq, cellq, ingest, streamq, trafficq, trajq
+from trajspark.plans import blockq, cellq, fleetq, ingest, streamq, trafficq, trajq
 
 JOBS = {
     ingest: ["parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "ingest_file_days",
@@ -28,6 +28,7 @@ JOBS = {
     streamq: ["parse_messages", "upsert_messages_batch", "stream_ingest_positions", "stream_region_counts",
               "stream_unlocated", "stream_slow_messages", "stream_id_counts", "stream_replay", "stream_last_positions"],
     trafficq: ["taxi_stops", "cell_hour_speeds", "stop_areas", "trip_flows"],
+    fleetq: ["nearest_taxis", "taxi_encounters", "taxi_days_inside", "partition_space", "window_coverage"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
@@ -42,7 +43,7 @@ def test_matches_sql(spark, module, name):
     assert_same(getattr(module, name)(spark, base), duck(base), _sql(module, name))
 
 
-ODD = ["stop_areas", "trip_flows", "taxi_stops", "cell_hour_speeds", "parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
+ODD = [*JOBS[fleetq], "stop_areas", "trip_flows", "taxi_stops", "cell_hour_speeds", "parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
        "st_query", "blocks_in_window", "blocks_at_point", "segments", "flags_unpack",
        "validate_windows", "check_cells", "nearest_probe_cells", "parse_messages", "upsert_messages_batch", "scan_store_keys"]
 ODD_CASES = [(m, n) for m, names in JOBS.items() for n in names if n in ODD]

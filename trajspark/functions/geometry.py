@@ -152,3 +152,10 @@ def grid_cell(lon, lat, left: float, down: float, right: float, top: float, n: i
         F.when(inside, gx).otherwise(F.lit(-1)),
         F.when(inside, gy).otherwise(F.lit(-1)),
     )
+
+
+def contains_box(outer: str, inner: str) -> Column:
+    """Closed containment of one box in space and time in another; each is named by the prefix of its columns."""
+    rect = lambda prefix: Rect.of(*(f"{prefix}{c}" for c in ("x1", "y1", "x2", "y2")))
+    times = (F.col(f"{outer}t1") <= F.col(f"{inner}t1")) & (F.col(f"{inner}t2") <= F.col(f"{outer}t2"))
+    return contains_rect(rect(outer), rect(inner)) & times

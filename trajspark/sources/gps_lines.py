@@ -154,17 +154,21 @@ def _typed(base: str, checked: bool) -> list[Column]:
     ]
 
 
-def parse_valid(lines: DataFrame, taxi_map: DataFrame, cells: DataFrame,
-                base: str = DEFAULT_BASE) -> DataFrame:
-    """Samples of the lines that pass every rule (the fast path: checks run once,
-    typed values are computed only for passing lines).
+def parse_unlocated(lines: DataFrame, taxi_map: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
+    """Samples, without cells, of the lines that pass every rule (the fast path:
+    checks run once, typed values are computed only for passing lines).
 
     The filter is one CASE over the parsed fields and the joined id, so the
     optimizer keeps it above the join.
     """
     ok = with_ids(lines, taxi_map).where(_reason(_checks()).isNull())
-    typed = ok.select("line_id", "taxi_id", *_typed(base, checked=True))
-    return locate_cells(typed, cells).select(*SAMPLE_COLUMNS)
+    return ok.select("line_id", "taxi_id", *_typed(base, checked=True))
+
+
+def parse_valid(lines: DataFrame, taxi_map: DataFrame, cells: DataFrame,
+                base: str = DEFAULT_BASE) -> DataFrame:
+    """Samples of the lines that pass every rule, each with its cell."""
+    return locate_cells(parse_unlocated(lines, taxi_map, base), cells).select(*SAMPLE_COLUMNS)
 
 
 def rejected(lines: DataFrame, taxi_map: DataFrame) -> DataFrame:
