@@ -1,4 +1,4 @@
-"""Stream behaviour: restart without lost or doubled writes, replayed batches, delivery order."""
+"""Stream behaviour: restart without lost or doubled writes, replayed batches, running counts."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from tests.conftest import data_dir
 from trajspark.operators.kvtable import KeyedTable, as_writes, latest_writes
 from trajspark.plans import streamq
 from trajspark.session import run_dir
+from trajspark.sources.messages import classify_messages
 from trajspark.sources.tables import read_table
-from trajspark.streaming.files import stage_in_order
+from trajspark.streaming.files import running_result
 
 
 def _rows(df):
@@ -24,20 +25,21 @@ def test_restart_resumes_without_loss_or_doubles(spark):
     out = run_dir(spark, "restart-test")
     msgs = read_table(spark, base, "stream_msgs")
     cut = msgs.approxQuantile("msg_id", [0.5], 0.0)[0]
-    stage_in_order(msgs.where(F.col("msg_id") <= cut), "msg_id", f"{out}/input", 4)
-    _, table = streamq.ingest_positions_stream(spark, base, out)
+    msgs.where(F.col("msg_id") <= cut).repartition(4).write.parquet(f"{out}/input")
+    stream = lambda: streamq.ingest_positions_stream(spark, base, out, messages=f"{out}/input", batch_bytes=1)
+    _, table = stream()
     first = table.current(spark).count()
     # a later delivery arrives while the stream is stopped
-    stage_in_order(msgs.where(F.col("msg_id") > cut), "msg_id", f"{out}/input", 4, append=True)
-    streamq.ingest_positions_stream(spark, base, out)
+    msgs.where(F.col("msg_id") > cut).repartition(4).write.mode("append").parquet(f"{out}/input")
+    stream()
     # restarting with nothing new changes nothing
-    streamq.ingest_positions_stream(spark, base, out)
+    stream()
     final = table.current(spark)
     batch = streamq.upsert_messages_batch(spark, base)
     assert first > 0
     assert _rows(final) == _rows(batch)
     n_batches = spark.read.parquet(f"{out}/positions/deltas").select("batch_id").distinct().count()
-    assert n_batches >= 2
+    assert n_batches == 8
 
 
 def test_replayed_batch_changes_nothing(spark):
@@ -53,13 +55,24 @@ def test_replayed_batch_changes_nothing(spark):
     assert _rows(table.current(spark)) == once
 
 
-def test_replay_delivers_seconds_in_order(spark):
+def test_running_counts_go_on_after_a_restart(spark):
+    base, out = data_dir("sf0.01"), run_dir(spark, "counts-test")
+    msgs = read_table(spark, base, "stream_msgs")
+    for part in range(3):
+        msgs.where(F.col("msg_id") % 3 == part).repartition(2).write.mode("append").parquet(f"{out}/input")
+        totals = streamq.region_counts(streamq._message_stream(spark, base, f"{out}/input", batch_bytes=1))
+        found = running_result(totals, ["region"], out)
+        so_far = streamq.region_counts(classify_messages(msgs.where(F.col("msg_id") % 3 <= part), read_table(spark, base, "space_cells")))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, so_far.collect()))
+    assert spark.read.parquet(f"{out}/changes").select("batch_id").distinct().count() == 6
+
+
+def test_replay_puts_cut_seconds_together(spark):
     base = data_dir("sf0.001")
-    result = streamq.stream_replay(spark, base, n_files=4)
-    rows = result.orderBy("seq").collect()
-    assert [r["seq"] for r in rows] == list(range(len(rows)))
-    assert all(a["t"] < b["t"] for a, b in zip(rows, rows[1:]))
-    assert sum(r["n"] for r in rows) == sum(len(r["recs"]) for r in rows)
+    whole, cut = (streamq.stream_replay(spark, base, size).orderBy("seq").collect() for size in (10**9, 1))
+    assert whole == cut
+    assert [r["seq"] for r in cut] == list(range(len(cut)))
+    assert all(a["t"] < b["t"] for a, b in zip(cut, cut[1:]))
 
 
 def test_parse_messages_keeps_malformed_apart(spark, tmp_path):
@@ -74,9 +87,8 @@ def test_parse_messages_keeps_malformed_apart(spark, tmp_path):
 def test_killed_writes_do_not_block_a_restart(spark):
     base = data_dir("sf0.001")
     out = run_dir(spark, "killed-test")
-    # What a killed write leaves behind: folders without a commit marker.
-    for folder in (f"{out}/positions/versions/00000000-dead", f"{out}/input-dead"):
-        os.makedirs(f"{folder}/_temporary")
+    # What a killed write leaves behind: a folder without a commit marker.
+    os.makedirs(f"{out}/positions/versions/00000000-dead/_temporary")
     _, table = streamq.ingest_positions_stream(spark, base, out)
     assert _rows(table.current(spark)) == _rows(streamq.upsert_messages_batch(spark, base))
 

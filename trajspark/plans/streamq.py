@@ -1,10 +1,10 @@
 """Stream jobs over the legacy message table and the clean samples.
 
-Each job stages its input table as ordered stream files under a new run
-folder, runs a Structured Streaming query with a checkpoint (available-now
-in batch runs, 5-second micro-batches when live) and returns the final result
-read from what the stream wrote.  Batch outputs are written per batch id with
-overwrite, so a replayed batch rewrites the same rows.
+Each job reads its table as a stream of files in micro-batches of bounded size,
+runs a Structured Streaming query with a checkpoint (available-now in batch runs,
+5-second micro-batches when live) and returns the final result read from what the
+stream wrote.  Batch outputs are written per batch id with overwrite, so a replayed
+batch rewrites the same rows.  No result depends on how the stream is cut.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from trajspark.plans.sql_common import GPS_CTES, REC_SQL
 from trajspark.session import exists, run_dir
 from trajspark.sources.messages import classify_messages, malformed_messages, valid_messages
 from trajspark.sources.tables import read_table
-from trajspark.streaming.files import read_stream, run, stage_in_order
+from trajspark.streaming.files import BATCH_BYTES, read_stream, run, running_result
 
 MSG_SCHEMA = "msg_id bigint, received_at timestamp, line string"
 
@@ -53,12 +53,10 @@ def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
                              read_table(spark, base_dir, "space_cells"))
 
 
-def _message_stream(spark: SparkSession, base_dir: str, out: str, files_per_trigger: int = 2) -> DataFrame:
-    """The message table as a stream in msg_id order, parsed and located.  A run folder that is already staged
-    is read as it is."""
-    if not exists(spark, f"{out}/input"):
-        stage_in_order(read_table(spark, base_dir, "stream_msgs"), "msg_id", f"{out}/input")
-    raw = read_stream(spark, f"{out}/input", MSG_SCHEMA, files_per_trigger)
+def _message_stream(spark: SparkSession, base_dir: str, messages: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The message table, or the message files at ``messages``, as a stream, parsed and located."""
+    # the pattern fits a table in one file as well as one in a folder
+    raw = read_stream(spark, messages or f"{base_dir}/stream_msgs.parquet*", MSG_SCHEMA, batch_bytes)
     return classify_messages(raw, read_table(spark, base_dir, "space_cells"))
 
 
@@ -104,11 +102,13 @@ SELECT region, taxi_id, t, lo, la, s, written_at FROM (
 UPSERT_MESSAGES_BATCH_SQL = UPSERT_SQL
 
 
-def ingest_positions_stream(spark: SparkSession, base_dir: str, out: str, live: bool = False):
+def ingest_positions_stream(
+    spark: SparkSession, base_dir: str, out: str, live: bool = False, messages: str | None = None, batch_bytes: int = BATCH_BYTES
+):
     """Start (or resume) the stream that upserts located messages into the keyed table at ``out``."""
     table = KeyedTable(f"{out}/positions")
     table.create_if_absent(spark, read_table(spark, base_dir, "position_store"))
-    parsed = _message_stream(spark, base_dir, out)
+    parsed = _message_stream(spark, base_dir, messages, batch_bytes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -135,7 +135,7 @@ def _foreach_batch_job(spark: SparkSession, base_dir: str, name: str, per_batch)
     """Run ``per_batch(batch_df) -> DataFrame`` on every micro-batch; results go to
     ``<out>/batches/batch_id=N``.  Returns the run folder and all batch results."""
     out = run_dir(spark, name)
-    parsed = _message_stream(spark, base_dir, out)
+    parsed = _message_stream(spark, base_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         per_batch(batch.where(F.col("valid"))).write.mode("overwrite").parquet(
@@ -145,12 +145,14 @@ def _foreach_batch_job(spark: SparkSession, base_dir: str, name: str, per_batch)
     return out, spark.read.parquet(f"{out}/batches")
 
 
+def region_counts(parsed: DataFrame) -> DataFrame:
+    """Located messages per region."""
+    return parsed.where("valid and cell_id <> -1").groupBy("region").agg(F.count("*").alias("n"))
+
+
 def stream_region_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages per region of located messages; each batch's counts are a side output."""
-    _, batches = _foreach_batch_job(
-        spark, base_dir, "stream_region_counts",
-        lambda b: b.where(F.col("cell_id") != -1).groupBy("region").agg(F.count(F.lit(1)).alias("n")))
-    return batches.groupBy("region").agg(F.sum("n").cast("bigint").alias("n"))
+    """Messages per region of located messages, counted on as they arrive."""
+    return running_result(region_counts(_message_stream(spark, base_dir)), ["region"], run_dir(spark, "stream_region_counts"))
 
 
 STREAM_REGION_COUNTS_SQL = f"""WITH {MSG_CTES}
@@ -160,7 +162,7 @@ SELECT region, count(*) AS n FROM m_parsed WHERE cell_id <> -1 GROUP BY region""
 def stream_unlocated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages in no cell, written by an exactly-once file sink."""
     out = run_dir(spark, "stream_unlocated")
-    parsed = _message_stream(spark, base_dir, out)
+    parsed = _message_stream(spark, base_dir)
     unlocated = parsed.where(F.col("valid") & (F.col("region") == F.lit(UNLOCATED_REGION))).select(
         "msg_id", "t", "taxi_id", "lo", "la", "s")
     run(unlocated.writeStream.format("parquet").option("path", f"{out}/unlocated")
@@ -206,13 +208,11 @@ SELECT taxi_id, count(*) AS total FROM m_parsed WHERE cell_id <> -1 AND taxi_id
 
 
 def stream_last_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The newest message of each taxi, by its time and then its id, however late others arrive.  Each batch leaves
-    its newest message per taxi; the newest of those is the answer at any moment."""
-    values = ("msg_id", "lo", "la", "s", "cell_id")
-    newest = lambda rows: rows.groupBy("taxi_id").agg(F.max(F.struct("t", *values)).alias("m")).select(
-        "taxi_id", "m.msg_id", "m.t", "m.lo", "m.la", "m.s", "m.cell_id")
-    _, batches = _foreach_batch_job(spark, base_dir, "stream_last_positions", newest)
-    return newest(batches)
+    """The newest message of each taxi, by its time and then its id, however late others arrive."""
+    message = F.struct("t", "msg_id", "lo", "la", "s", "cell_id")
+    newest = _message_stream(spark, base_dir).where("valid").groupBy("taxi_id").agg(F.max(message).alias("m"))
+    result = running_result(newest, ["taxi_id"], run_dir(spark, "stream_last_positions"))
+    return result.select("taxi_id", "m.msg_id", "m.t", "m.lo", "m.la", "m.s", "m.cell_id")
 
 
 STREAM_LAST_POSITIONS_SQL = f"""WITH {MSG_CTES}
@@ -220,26 +220,24 @@ SELECT taxi_id, msg_id, t, lo, la, s, cell_id FROM m_parsed
 QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY t DESC, msg_id DESC) = 1"""
 
 
-def stream_replay(spark: SparkSession, base_dir: str, n_files: int | None = None) -> DataFrame:
-    """Replay clean samples as a stream delivering whole seconds in time order."""
+def stream_replay(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Clean samples read as a stream and grouped by second, the seconds numbered in order.
+
+    Each micro-batch leaves its own groups; a second that several batches hold parts of is put together from them, so
+    nothing depends on the order in which files arrive.
+    """
     out = run_dir(spark, "stream_replay")
-    recs = ingest.clean(spark, base_dir).select("t", record_text().alias("rec"))
-    stage_in_order(recs, "t", f"{out}/input", n_files)
-    stream = read_stream(spark, f"{out}/input", "t bigint, rec string", 1)
+    ingest.clean(spark, base_dir).select("t", record_text().alias("rec")).write.parquet(f"{out}/input")
+    stream = read_stream(spark, f"{out}/input", "t bigint, rec string", batch_bytes)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("t").agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("rec")).alias("recs")) \
-            .write.mode("overwrite").parquet(f"{out}/groups/batch_id={batch_id}")
+        batch.groupBy("t").agg(F.collect_list("rec").alias("recs")).write.mode("overwrite").parquet(f"{out}/groups/batch_id={batch_id}")
 
     run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint"))
-    groups = spark.read.parquet(f"{out}/groups")
-    order = groups.groupBy("batch_id").agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
-    from pyspark.sql import Window
-    order = order.withColumn("prev_hi", F.lag("hi").over(Window.orderBy("batch_id")))
-    if order.where(F.col("prev_hi") >= F.col("lo")).limit(1).count():
-        raise RuntimeError("replay delivered a second out of order")
-    ranked = add_ordinal(groups.select("t", "n", "recs", "batch_id"), ["t"], name="seq")
-    return ranked.select("t", "seq", "n", "recs")
+    groups = spark.read.schema("t bigint, recs array<string>").parquet(f"{out}/groups")
+    seconds = groups.groupBy("t").agg(F.sort_array(F.flatten(F.collect_list("recs"))).alias("recs"))
+    ranked = add_ordinal(seconds, ["t"], name="seq")
+    return ranked.select("t", "seq", F.size("recs").cast("bigint").alias("n"), "recs")
 
 
 STREAM_REPLAY_SQL = f"""WITH {GPS_CTES}
@@ -282,7 +280,7 @@ def region_flush_stream(spark: SparkSession, base_dir: str, out: str, threshold:
             F.when(full, batch_id + 1).otherwise(F.col("since")).alias("since"),
         ).write.mode("overwrite").parquet(f"{out}/regions/batch_id={batch_id}")
 
-    run(_message_stream(spark, base_dir, out).writeStream.foreachBatch(write_batch).option(
+    run(_message_stream(spark, base_dir).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", f"{out}/checkpoint"))
 
 

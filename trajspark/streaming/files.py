@@ -1,68 +1,17 @@
-"""File streams: stage a table as files delivered in key order, and read them back.
-
-The file source takes new files in modification-time order.  Staging writes
-the table range-partitioned on the order key (file k holds smaller keys than
-file k+1, and equal keys share a file) and then stamps the files' modification
-times in that order, so a stream with ``maxFilesPerTrigger`` delivers the
-rows batch by batch in key order.
-"""
+"""File streams: new files become micro-batches of a bounded size, and running results are kept as state."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trajspark.session import hadoop_path
-
-
-def stamp_in_name_order(spark: SparkSession, folder: str) -> int:
-    """Set increasing modification times on the data files of ``folder`` by name."""
-    fs, p = hadoop_path(spark, folder)
-    names = sorted(
-        st.getPath().toString() for st in fs.listStatus(p)
-        if not st.getPath().getName().startswith(("_", "."))
-    )
-    start = int(time.time() * 1000) - 1000 * (len(names) + 1)
-    jvm = spark.sparkContext._jvm
-    for i, name in enumerate(names):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(name), start + 1000 * i, -1)
-    return len(names)
+# Input of one micro-batch. A file is never cut, so a larger one makes a batch of its own.
+BATCH_BYTES = 256_000_000
 
 
-def stage_in_order(df: DataFrame, order_col: str, folder: str, n_files: int | None = None, append: bool = False) -> None:
-    """Write ``df`` as about ``n_files`` Parquet files ascending in ``order_col``
-    (by default as many as the session has shuffle partitions).
-
-    The files are written beside ``folder``, which appears at once when all are
-    there: a killed run leaves nothing that a stream could read, and can be
-    repeated.  With ``append`` a later delivery adds files to a staged folder;
-    a running or restarted stream picks up only the new ones.
-    """
-    spark = df.sparkSession
-    n_files = n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write
-    if append:
-        files.mode("append").parquet(folder)
-        stamp_in_name_order(spark, folder)
-        return
-    fs, target = hadoop_path(spark, folder)
-    if fs.exists(target):
-        raise FileExistsError(folder)
-    staged = f"{folder.rstrip('/')}-{uuid.uuid4().hex[:8]}"
-    files.parquet(staged)
-    stamp_in_name_order(spark, staged)
-    if not fs.rename(hadoop_path(spark, staged)[1], target):
-        raise OSError(f"cannot move {staged} to {folder}")
-
-
-def read_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, files: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files of a folder or path pattern as a stream, oldest first."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(files)
 
 
 def run(writer, live: bool = False, interval: str = "5 seconds", timeout: float | None = None):
@@ -75,3 +24,19 @@ def run(writer, live: bool = False, interval: str = "5 seconds", timeout: float
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def running_result(totals: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Keep aggregates of a stream up to date and return the newest row of each of ``keys``.
+
+    ``totals`` is a streaming ``groupBy(keys)``, whose state Spark keeps under ``out``: after a stop the next run goes on
+    where the last one ended, and a batch that is run again changes nothing. Each micro-batch leaves the rows that it
+    changed under ``out/changes``.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+
+    run(totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out}/checkpoint"))
+    values = [c for c in totals.columns if c not in keys]
+    changes = totals.sparkSession.read.parquet(f"{out}/changes")
+    return changes.groupBy(*keys).agg(*(F.max_by(c, "batch_id").alias(c) for c in values))
