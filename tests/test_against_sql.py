@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 from trajspark.plans import blockq, cellq, fleetq, ingest, streamq, trafficq, trajq
+from trajspark.sources.tables import read_table
 
 JOBS = {
     ingest: ["parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "ingest_file_days",
@@ -67,3 +68,6 @@ def test_parse_tables_keep_rejects_apart(spark, tmp_path):
     assert_same(samples.select(*ingest.SAMPLE_COLUMNS), con, ingest.PARSE_GPS_SQL)
     rejects = ingest.quarantine(spark, out).groupBy("file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
     assert_same(rejects, con, ingest.LINE_ERROR_COUNTS_SQL)
+    # a rejected line keeps its text
+    found = {(r.line_id, r.line) for r in ingest.quarantine(spark, out).collect()}
+    assert found <= {(r.line_id, r.line) for r in read_table(spark, base, "gps_lines").collect()}

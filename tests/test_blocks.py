@@ -54,13 +54,13 @@ def test_failed_merge_leaves_the_store(spark, tmp_path):
 
 def test_store_lasts_and_follows_the_data(spark, tmp_path):
     for name in blockq.SOURCE_TABLES:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     base = str(tmp_path)
     built = blockq.block_store(spark, base)
     manifests = os.listdir(built.manifests_path)
     assert blockq.block_store(spark, base) == built
     assert os.listdir(built.manifests_path) == manifests
-    shutil.copy(f"{data_dir('sf0.01')}/gps_lines.parquet", tmp_path)
+    shutil.copyfile(f"{data_dir('sf0.01')}/gps_lines.parquet", tmp_path / "gps_lines.parquet")
     assert blockq.store_of(spark, base) != built
 
 

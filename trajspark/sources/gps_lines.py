@@ -171,25 +171,19 @@ def parse_valid(lines: DataFrame, taxi_map: DataFrame, cells: DataFrame,
     return locate_cells(parse_unlocated(lines, taxi_map, base), cells).select(*SAMPLE_COLUMNS)
 
 
-def rejected(lines: DataFrame, taxi_map: DataFrame) -> DataFrame:
-    """Quarantine rows of the lines failing a rule: line id, file, first failing rule."""
-    checks = _checks()
-    bad = with_ids(lines, taxi_map).where(_reason(checks).isNotNull())
-    return bad.select("line_id", "file", _reason(checks).alias("reason"))
-
-
 def classify_lines(
     lines: DataFrame,
     taxi_map: DataFrame,
     cells: DataFrame,
     base: str = DEFAULT_BASE,
 ) -> DataFrame:
-    """All lines with ``reason`` (null when valid), ``rest_ok`` (every rule but
-    the id lookup holds) and the typed sample columns (null where a field is
-    malformed)."""
+    """All lines with ``reason`` (null when valid), the ``line`` itself where there
+    is a reason, ``rest_ok`` (every rule but the id lookup holds) and the typed
+    sample columns (null where a field is malformed)."""
     checks = _checks()
     typed = with_ids(lines, taxi_map).select(
         "line_id", "file", "f_id",
+        F.when(_reason(checks).isNotNull(), F.col("line")).alias("line"),
         _reason(checks).alias("reason"),
         _all(checks, skip=("id",)).alias("rest_ok"),
         "taxi_id",
@@ -208,5 +202,5 @@ def valid_samples(classified: DataFrame) -> DataFrame:
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Quarantine rows: line id, delivery file and the first failing rule."""
-    return classified.where(F.col("reason").isNotNull()).select("line_id", "file", "reason")
+    """Quarantine rows: line id, delivery file, the line and the first failing rule."""
+    return classified.where(F.col("reason").isNotNull()).select("line_id", "file", "line", "reason")
