@@ -43,6 +43,19 @@ def test_interaction_that_no_sum_of_weights_can_learn():
     assert (np.round(model.score(x.astype(float))) == labels).all()
 
 
+def test_terms_that_only_matter_in_pairs(spark):
+    """Texts made up for the test: bad with exactly one of two words, so neither word says anything alone."""
+    pick = random.Random(8)
+    rows = []
+    for n in range(2400):
+        one, other = pick.random() < 0.5, pick.random() < 0.5
+        rows.append((n, prose(n, 30) + " zebra" * one + " yonder" * other, int(one != other)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    labels = docs.select("doc_id", "toxic")
+    model = toxicity.train(docs.drop("toxic"), labels.where(labelled.fold(F.col("doc_id"), 3) != 1))
+    assert accuracy(toxicity.score_toxicity(docs, model, ["doc_id"]), labels) > 0.98
+
+
 def test_scores_of_texts_equal_scores_of_rows():
     texts = ["one two three", "two", "", None, "Three, THREE! onestop"]
     terms = np.sort(toxicity.text_terms("one two three onestop"))

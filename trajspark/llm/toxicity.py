@@ -22,6 +22,14 @@ from trajspark.llm.tables import portions, settle
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (4, 5, 6)
+# A term needs this many labelled rows, and this log-likelihood ratio, which one in a thousand passes if it says nothing. The
+# ratio rises with the number of terms tried, so that hardly any useless one gets in.
+LEAST_ROWS, TELLING = 3, 10.8
+# A pair has to explain this share of the labels on top of what its terms do: in any language, and in longer texts, many
+# common terms go together a little.
+EXPLAINED = 0.05
+# Pairs are tried of terms that occur in this share of the rows, and are missing from as many.
+COMMON = 0.1
 # Words whose terms a worker remembers.
 REMEMBERED = 300_000
 
@@ -76,12 +84,19 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(np.array(out, float), -40, 40)))
 
 
-def choose_terms(rows: DataFrame, most: int, least_rows: int = 3) -> np.ndarray:
-    """The ``most`` terms of rows (terms, label) whose presence says most about the label, sorted by hash.
+def likelihood(seen, toxic):
+    """Log-likelihood of the labels of ``seen`` rows of which ``toxic`` have label 1, under their own share."""
+    part = lambda some: np.where(some > 0, some * np.log(np.maximum(some, 1) / np.maximum(seen, 1)), 0)
+    return part(toxic) + part(seen - toxic)
 
-    What a term says is its log-likelihood ratio, from counts over all rows; only the chosen terms reach the driver.
+
+def count_terms(rows: DataFrame, count: int, positive: float) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of rows (terms, label) worth a look, sorted by hash, and which of them say something about the label alone.
+
+    That is judged by the log-likelihood ratio of a term's presence, from counts over all rows. The others are frequent
+    enough to say something in pairs.
     """
-    count, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    terms = rows.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
     seen, toxic = F.col("seen"), F.col("toxic")
 
     def part(some: Column, total: Column) -> Column:
@@ -89,12 +104,39 @@ def choose_terms(rows: DataFrame, most: int, least_rows: int = 3) -> np.ndarray:
 
     with_term = part(toxic, seen) + part(seen - toxic, seen)
     without = part(positive - toxic, count - seen) + part(count - seen - positive + toxic, count - seen)
-    alone = part(F.lit(positive), F.lit(count)) + part(F.lit(count - positive), F.lit(count))
-    terms = rows.select(F.explode("terms").alias("term"), "label").groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
-    gains = terms.select("term", "seen", (2 * (with_term + without - alone)).alias("gain"))
-    # 10.8: one in a thousand for a term that says nothing
-    chosen = gains.where((seen >= least_rows) & (F.col("gain") > 10.8)).orderBy(F.desc("gain"), "term").limit(most).collect()
-    return np.sort(np.array([r.term for r in chosen], np.int32).view(np.uint32))
+    tried = terms.where(seen >= LEAST_ROWS).count()
+    ratio = 2 * (with_term + without - float(likelihood(count, positive)))
+    telling = (seen >= LEAST_ROWS) & (ratio > TELLING + 2 * float(np.log(max(tried, 1))))
+    frequent = seen.between(COMMON * count, (1 - COMMON) * count)
+    found = terms.select("term", telling.alias("telling"), frequent.alias("frequent")).where("telling or frequent").toArrow()
+    hashes = np.asarray(found["term"], dtype=np.int32).view(np.uint32)
+    order = np.argsort(hashes)
+    return hashes[order], np.asarray(found["telling"], dtype=bool)[order]
+
+
+def telling_pairs(present: list[np.ndarray], labels: np.ndarray, terms: int) -> np.ndarray:
+    """Which terms say much more about the label together with another one than both do apart.
+
+    Counts of all pairs come from products of the 0/1 table of rows and terms, a block of rows at a time.
+    """
+    both, toxic = np.zeros((2, terms, terms), np.float32)
+    for start in range(0, len(present), 1024):
+        block = present[start : start + 1024]
+        x = np.zeros((len(block), terms), np.float32)
+        x[np.repeat(np.arange(len(block)), [len(r) for r in block]), np.concatenate(block)] = 1
+        both += x.T @ x
+        toxic += x.T @ (x * labels[start : start + 1024, None].astype(np.float32))
+    seen, bad = both.diagonal().copy(), toxic.diagonal().copy()
+    rows, positive = len(labels), labels.sum()
+    unknown = likelihood(rows, positive)
+    alone = likelihood(seen, bad) + likelihood(rows - seen, positive - bad)
+    out = np.zeros(terms, bool)
+    for n in range(terms):
+        joint = likelihood(both[n], toxic[n]) + likelihood(seen[n] - both[n], bad[n] - toxic[n])
+        joint += likelihood(seen - both[n], bad - toxic[n])
+        joint += likelihood(rows - seen - seen[n] + both[n], positive - bad - bad[n] + toxic[n])
+        out[n] = (joint - alone - alone[n] + unknown > -EXPLAINED * unknown).any()
+    return out
 
 
 def fit(
@@ -131,12 +173,12 @@ def fit(
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 2_048, id_col: str = "doc_id",
-    text_col: str = "text", label: str = "toxic",
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic"
 ) -> FactorizationMachine:
-    """Fit on at most ``max_rows`` labelled documents, with the ``max_terms`` most telling terms of their whole texts.
+    """Fit on at most ``max_rows`` labelled documents, with all terms of their whole texts that tell something about the
+    label, alone or in pairs.
 
-    Executors turn texts into terms and count them; the driver gets the chosen terms and where they occur. Without
+    Executors turn texts into terms and count them; the driver gets the terms worth a look and where they occur. Without
     labels of both kinds there are no terms, and every score is the share of label 1 (0.5 without any label).
     """
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,16 +188,21 @@ def train(
                 yield pa.RecordBatch.from_arrays([pa.array(terms, pa.list_(pa.int32())), part["label"]], ["terms", "label"])
 
     sample = labelled_sample(docs, labels, label, max_rows, id_col, text_col)
-    rows = settle(sample.mapInArrow(hashed, "terms array<int>, label double"), "labelled-terms")
-    terms = choose_terms(rows, max_terms)
+    # copies of a text would lend weight to everything in it
+    rows = settle(sample.mapInArrow(hashed, "terms array<int>, label double").distinct(), "labelled-terms")
+    terms, telling = count_terms(rows, *rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = [np.flatnonzero(np.isin(terms, np.asarray(x.values).view(np.uint32))).astype(np.int32) for x in batch["terms"]]
             yield pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int32())), batch["label"]], ["places", "label"])
 
-    present = rows.mapInArrow(found, "places array<int>, label double").orderBy("places", "label").toArrow()
-    return fit([np.asarray(x.values) for x in present["places"]], np.asarray(present["label"], dtype=float), terms)
+    table = rows.mapInArrow(found, "places array<int>, label double").orderBy("places", "label").toArrow()
+    present, marks = [np.asarray(x.values) for x in table["places"]], np.asarray(table["label"], dtype=float)
+    if 0 < marks.sum() < len(marks):
+        telling = telling | telling_pairs(present, marks, len(terms))
+    place = np.cumsum(telling) - 1
+    return fit([place[row[telling[row]]] for row in present], marks, terms[telling])
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, carry: list[str], text_col: str = "text") -> DataFrame:
