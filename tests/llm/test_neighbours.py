@@ -44,6 +44,21 @@ def test_recall_over_shards(spark, kind):
     assert all(s == pytest.approx(exact[q, i], abs=1e-12) for q in got for i, s in got[q])
 
 
+@pytest.mark.parametrize("size", [25, 34, 36, 50, 100])
+def test_recall_in_groups_of_nearly_equal_vectors(size):
+    """A point's nearest candidates all lie in its own group here, so other links have to lead out."""
+    draw = np.random.default_rng(size)
+    vectors = np.repeat(draw.normal(size=(6000 // size, 32)), size, axis=0)
+    vectors = (vectors + 0.001 * draw.normal(size=vectors.shape)).astype(np.float32)
+    ids = np.arange(len(vectors))
+    graph = neighbours.build_shard(ids, vectors, 21)
+    asked = ids % 20 == 0
+    found = neighbours.search_shard(*graph, ids[asked], vectors[asked], 20, 128)
+    want = brute_force(ids, vectors, ids[asked], 20)
+    got = {query: set(found[1][found[0] == query].tolist()) for query in want}
+    assert np.mean([len(got[query] & {i for i, _ in rows}) / 20 for query, rows in want.items()]) > 0.95
+
+
 def test_odd_vectors_and_ties(spark):
     good = [(n, [1.0, float(n % 3)]) for n in range(12)]
     odd = [(20, None), (21, [0.0, 0.0]), (22, [1.0, None]), (23, [float("nan"), 1.0]), (24, [float("inf"), 1.0]), (None, [1.0, 1.0]), good[4]]

@@ -21,20 +21,47 @@ from pyspark.sql import functions as F
 from trajspark.llm.tables import settle
 
 SHARD_ROWS = 16_384
-QUERY_ROWS = 2_048
+# A block of queries travels with each shard's graph, so it holds as many rows; a walk takes a part of it at a time.
+QUERY_ROWS = 16_384
+WALK_ROWS = 2_048
 LINKS = 16
+# Candidates that a walk keeps on the upper layers; the next layer is entered at all of them.
+UPPER_WIDTH = 48
+# Further links of each point, to the nearest of FAR_PART random ones. They lead out of groups of near-equal vectors.
+FAR_LINKS, FAR_PART = 4, 256
 INDEX = "shard int, width int, ids binary, vectors binary, members array<binary>, links array<binary>"
 
 
+def reverse(chosen: np.ndarray) -> np.ndarray:
+    """For each point as many of those that chose it as it chose itself, padded with -1.
+
+    Points that few others have chosen come first, or no search would reach them.
+    """
+    count, width = chosen.shape
+    begin = np.repeat(np.arange(count, dtype=np.int32), width)
+    end = chosen.ravel()
+    popular = np.bincount(end[end >= 0], minlength=count)
+    order = np.lexsort((popular[begin], end))
+    begin, end = begin[order], end[order]
+    rank = np.arange(len(end)) - np.searchsorted(end, end)
+    back = np.full((count, width), -1, np.int32)
+    fits = (rank < width) & (end >= 0)
+    back[end[fits], rank[fits]] = begin[fits]
+    return back
+
+
 def link(points: np.ndarray, links: int) -> np.ndarray:
-    """Neighbours of each point, padded with -1: up to ``links`` of its own choice, then points that chose it.
+    """Neighbours of each point, padded with -1: those of its own choice, then points that chose it.
 
-    A point takes its nearest candidates, first those nearer to it than to any one taken before, so that links lead
-    in different directions.
+    A point takes ``links`` of its nearest candidates, first those nearer to it than to any one taken before, so that
+    links lead in different directions, and FAR_LINKS from a random part of the others.
     """
     count = len(points)
     wide = min(2 * links, count - 1)
-    chosen = np.full((count, min(links, max(wide, 0))), -1, np.int32)
+    close = min(links, max(wide, 0))
+    far = min(FAR_LINKS, max(count - 1 - wide, 0))
+    chosen = np.full((count, close + far), -1, np.int32)
+    draw = np.random.default_rng(count)
     for start in range(0, count if wide > 0 else 0, 512):
         rows = np.arange(start, min(start + 512, count))
         near = points[rows] @ points.T
@@ -47,19 +74,14 @@ def link(points: np.ndarray, links: int) -> np.ndarray:
         for n in range(wide):
             closest = np.where(taken[:, :n], between[:, n, :n], -np.inf).max(1, initial=-np.inf)
             taken[:, n] = own[:, n] > closest
-        order = np.argsort(~taken, axis=1, kind="stable")[:, : chosen.shape[1]]
-        chosen[rows] = np.take_along_axis(found, order, 1)
-    # reverse links: those of points that few others have chosen come first, or no search would reach them
-    begin = np.repeat(np.arange(count, dtype=np.int32), chosen.shape[1])
-    end = chosen.ravel()
-    popular = np.bincount(end[end >= 0], minlength=count)
-    order = np.lexsort((popular[begin], end))
-    begin, end = begin[order], end[order]
-    rank = np.arange(len(end)) - np.searchsorted(end, end)
-    back = np.full((count, chosen.shape[1]), -1, np.int32)
-    fits = (rank < back.shape[1]) & (end >= 0)
-    back[end[fits], rank[fits]] = begin[fits]
-    return np.concatenate([chosen, back], axis=1)
+        order = np.argsort(~taken, axis=1, kind="stable")[:, :close]
+        chosen[rows, :close] = np.take_along_axis(found, order, 1)
+        if far:
+            np.put_along_axis(near, found, -np.inf, 1)
+            part = draw.permutation(count)[: max(FAR_PART, far)]
+            best = np.argpartition(-near[:, part], far - 1, axis=1)[:, :far]
+            chosen[rows, close:] = np.where(np.isfinite(np.take_along_axis(near[:, part], best, 1)), part[best], -1)
+    return np.concatenate([chosen, reverse(chosen[:, :close]), reverse(chosen[:, close:])], axis=1)
 
 
 def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int, step: int = 4) -> np.ndarray:
@@ -126,7 +148,7 @@ def search_shard(
     wanted = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
     entries = np.zeros((len(queries), 1), np.int64)
     for layer in reversed(range(len(members))):
-        near = walk(points[members[layer]], links[layer], wanted, entries, width if layer == 0 else 8)
+        near = walk(points[members[layer]], links[layer], wanted, entries, width if layer == 0 else UPPER_WIDTH)
         if layer:
             found = members[layer][near]
             entries = np.where(near >= 0, np.searchsorted(members[layer - 1], found), -1)
@@ -195,12 +217,13 @@ def search(index: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
                 size = row["width"].as_py()
                 links = [view(x, np.int32) for x in row["links"]]
                 members = [view(x, np.int32) for x in row["members"]]
-                found = search_shard(
-                    view(row["ids"], np.int64), view(row["vectors"], dtype).reshape(-1, size), members,
-                    [x.reshape(len(m), -1) for x, m in zip(links, members, strict=True)],
-                    view(row["query_ids"], np.int64), view(row["queries"], dtype).reshape(-1, size), k, max(width, k + 1),
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+                links = [x.reshape(len(m), -1) for x, m in zip(links, members, strict=True)]
+                ids, vectors = view(row["ids"], np.int64), view(row["vectors"], dtype).reshape(-1, size)
+                query_ids, asked = view(row["query_ids"], np.int64), view(row["queries"], dtype).reshape(-1, size)
+                for start in range(0, len(asked), WALK_ROWS):
+                    part = slice(start, start + WALK_ROWS)
+                    found = search_shard(ids, vectors, members, links, query_ids[part], asked[part], k, max(width, k + 1))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
 
     found = work.mapInArrow(answer, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
