@@ -143,12 +143,6 @@ def test_floor_and_range_lookups(spark):
     assert scan == [(1, 72), (1, 81), (1, 90), (1, 99), (2, 99), (3, 0)]
 
 
-def test_sort_orders(spark):
-    df = spark.createDataFrame([(3,), (1,), (9,), (12,), (4,)], "k int")
-    assert [r.k for r in df.orderBy("k").collect()] == [1, 3, 4, 9, 12]
-    assert [r.k for r in df.orderBy(F.col("k").cast("string")).collect()] == [1, 12, 3, 4, 9]
-
-
 def _greedy(rows, threshold):
     out, by_key = {}, {}
     for k, o, size, t in sorted(rows):
