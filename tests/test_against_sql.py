@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from trajspark.plans import blockq, cellq, fleetq, ingest, streamq, trafficq, trajq
+from trajspark.plans import blockq, cellq, fleetq, ingest, patternq, streamq, trafficq, trajq
 from trajspark.sources.tables import read_table
 
 JOBS = {
@@ -27,9 +27,10 @@ JOBS = {
     cellq: ["validate_windows", "window_geometry", "cells_in_window", "locate_probes", "nearest_probe_cells", "check_cells",
             "store_region_cells", "scan_store_keys", "assign_zones"],
     streamq: ["parse_messages", "upsert_messages_batch", "stream_ingest_positions", "stream_region_counts",
-              "stream_unlocated", "stream_slow_messages", "stream_id_counts", "stream_replay", "stream_last_positions"],
+              "stream_unlocated", "stream_slow_messages", "stream_id_counts", "stream_replay", "stream_last_positions", "stream_zone_events"],
     trafficq: ["taxi_stops", "cell_hour_speeds", "stop_areas", "trip_flows"],
     fleetq: ["nearest_taxis", "taxi_encounters", "taxi_days_inside", "partition_space", "window_coverage"],
+    patternq: ["hot_spots", "regular_tracks", "travel_times"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]
 
@@ -44,7 +45,7 @@ def test_matches_sql(spark, module, name):
     assert_same(getattr(module, name)(spark, base), duck(base), _sql(module, name))
 
 
-ODD = [*JOBS[fleetq], "stop_areas", "trip_flows", "taxi_stops", "cell_hour_speeds", "parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
+ODD = [*JOBS[fleetq], *JOBS[patternq], "stream_zone_events", "stop_areas", "trip_flows", "taxi_stops", "cell_hour_speeds", "parse_gps", "clean_samples", "unknown_taxi_ids", "line_error_counts", "build_blocks",
        "st_query", "blocks_in_window", "blocks_at_point", "segments", "flags_unpack",
        "validate_windows", "check_cells", "nearest_probe_cells", "parse_messages", "upsert_messages_batch", "scan_store_keys"]
 ODD_CASES = [(m, n) for m, names in JOBS.items() for n in names if n in ODD]

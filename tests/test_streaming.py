@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 from trajspark.operators.kvtable import KeyedTable, as_writes, latest_writes
 from trajspark.plans import streamq
@@ -105,3 +107,23 @@ def test_flushed_rows_leave_the_table(spark):
     assert _rows(latest_writes(both)) == _rows(streamq.upsert_messages_batch(spark, base))
     # Every logged flush has moved the rows of a full region, corrected rows counting once.
     assert moved.groupBy("region", "flush_batch").count().where("count < 10").isEmpty()
+
+
+def test_zone_events_go_on_after_a_stop(spark, tmp_path):
+    """The messages arrive in four files, the last two after a restart; the events are those of one run over all."""
+    base, out = data_dir("sf0.01"), run_dir(spark, "zone-test")
+    messages = read_table(spark, base, "stream_msgs").orderBy("msg_id").toArrow()
+    size = -(-len(messages) // 4)
+    for run_no in range(2):
+        for n in range(2 * run_no, 2 * run_no + 2):
+            path = tmp_path / f"{n}.parquet"
+            pq.write_table(messages.slice(n * size, size), path)
+            os.utime(path, (1_000_000 + n, 1_000_000 + n))
+        events = streamq.zone_event_stream(spark, base, out, str(tmp_path), 1)
+    assert len(os.listdir(f"{out}/events")) >= 4
+    assert_same(events, duck(base), streamq.STREAM_ZONE_EVENTS_SQL)
+    kinds = {}
+    for e in sorted(events.collect(), key=lambda e: e.t):
+        assert e.kind == ("leave" if kinds.get((e.window_id, e.taxi_id)) == "enter" else "enter")
+        kinds[e.window_id, e.taxi_id] = e.kind
+    assert kinds

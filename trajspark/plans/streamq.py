@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trajspark.functions.keys import UNLOCATED_REGION
+from trajspark.operators.blocks import valid_windows
 from trajspark.operators.kvtable import TABLE_SCHEMA, KeyedTable, as_writes, latest_writes, messages_as_writes
 from trajspark.operators.ordinal import add_ordinal
 from trajspark.operators.samples import record_text
@@ -22,6 +23,7 @@ from trajspark.session import exists, run_dir
 from trajspark.sources.messages import classify_messages, malformed_messages, valid_messages
 from trajspark.sources.tables import read_table
 from trajspark.streaming.files import BATCH_BYTES, read_stream, run, running_result
+from trajspark.streaming.zones import zone_events
 
 MSG_SCHEMA = "msg_id bigint, received_at timestamp, line string"
 
@@ -220,6 +222,28 @@ SELECT taxi_id, msg_id, t, lo, la, s, cell_id FROM m_parsed
 QUALIFY row_number() OVER (PARTITION BY taxi_id ORDER BY t DESC, msg_id DESC) = 1"""
 
 
+def zone_event_stream(spark: SparkSession, base_dir: str, out: str, messages: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Start or resume the watch on all valid query windows, with its state and events under ``out``."""
+    valid = _message_stream(spark, base_dir, messages, batch_bytes).where("valid")
+    return zone_events(valid, valid_windows(read_table(spark, base_dir, "query_windows")), out)
+
+
+def stream_zone_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each time a taxi enters or leaves a watched window, by the messages that are newer than all its earlier ones."""
+    return zone_event_stream(spark, base_dir, run_dir(spark, "stream_zone_events"))
+
+
+STREAM_ZONE_EVENTS_SQL = f"""WITH {MSG_CTES},
+counted AS (SELECT * FROM m_parsed QUALIFY coalesce(t > max(t) OVER (PARTITION BY taxi_id ORDER BY msg_id, t
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)),
+inside AS (SELECT w.window_id, m.taxi_id, m.msg_id, m.t, coalesce(m.lo >= w.x1 AND m.lo < w.x2 AND m.la >= w.y1 AND m.la < w.y2
+    AND m.t BETWEEN w.t1 AND w.t2, false) AS here
+  FROM counted m, query_windows w
+  WHERE NOT (isnan(w.x1) OR isnan(w.y1) OR isnan(w.x2) OR isnan(w.y2)) AND w.x1 < w.x2 AND w.y1 < w.y2 AND w.t1 <= w.t2)
+SELECT window_id, taxi_id, msg_id, t, CASE WHEN here THEN 'enter' ELSE 'leave' END AS kind FROM inside
+QUALIFY here <> coalesce(lag(here) OVER (PARTITION BY window_id, taxi_id ORDER BY t), false)"""
+
+
 def stream_replay(spark: SparkSession, base_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Clean samples read as a stream and grouped by second, the seconds numbered in order.
 
