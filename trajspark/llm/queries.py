@@ -59,7 +59,7 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), path)
     captures = warc.assemble_captures(warc.read_archives(spark, path))
-    page_id = lambda metadata: F.regexp_extract(f"{metadata}.text", r"page-id: (-?\d+)", 1).cast("long")
+    page_id = lambda metadata: F.regexp_extract(f"{metadata}.text", r"page-id: (-?\d+)", 1).try_cast("long")
     return captures.select(
         page_id("metadata").alias("page_id"),
         "payload_bytes",

@@ -31,7 +31,7 @@ def base32_sha1(data: Column) -> Column:
 
 
 def record_id(kind: str, key: Column) -> Column:
-    """A stable URN of UUID form, made from the kind of record and the capture's key."""
+    """A URN of UUID form, made from the kind of record and the capture's key."""
     digest = F.md5(F.concat_ws("|", F.lit(kind), key))
     cuts = [F.substring(digest, start, size) for start, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *cuts), F.lit(">"))
@@ -64,22 +64,25 @@ def write_archives(
     """Write one capture per page to gzip-compressed archives in the folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is stored as a
-    response; the others are revisits that carry only its record id and digest. A capture is known by its page's id
-    and payload, so rows that repeat both are read back as one. A null html is an empty payload, a null url leaves
-    its header out. A null id counts as larger than any other.
+    response; the others are revisits that carry only its record id and digest. A null id counts as larger than any
+    other, and of repeated ids one row is the smallest. Every row is a capture of its own, also when it repeats another.
+    A null html is an empty payload, a null url leaves its header out, an empty table gives archives without records.
     """
     pages = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html")
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"),
+        F.monotonically_increasing_id().alias("row"),
     ).withColumn("digest", base32_sha1(F.col("html")))
-    key = F.concat_ws("/", "digest", "id")
-    first = pages.groupBy("digest").agg(F.min("id").alias("first_id"))
-    pages = pages.join(first, "digest")
-    again = (F.octet_length("html") >= min_revisit_bytes) & ~F.col("id").eqNullSafe(F.col("first_id"))
+    # written once, so a row keeps its number when a task runs again
+    pages = settle(pages, "pages")
+    key = F.concat_ws("/", "digest", "row")
+    smallest = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    pages = pages.join(pages.groupBy("digest").agg(smallest.alias("first_row")), "digest")
+    again = (F.octet_length("html") >= min_revisit_bytes) & (F.col("row") != F.col("first_row"))
     response = record_id("response", key)
     uri, at = header("WARC-Target-URI", F.col("url")), header("WARC-Date", F.lit(date))
     digest = header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest")))
     about = header("WARC-Concurrent-To", response)
-    refers = F.when(again, record_id("response", F.concat_ws("/", "digest", "first_id")))
+    refers = F.when(again, record_id("response", F.concat_ws("/", "digest", "first_row")))
     http = F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}{END}")
     get = F.concat(F.lit("GET "), F.regexp_replace(F.coalesce("url", F.lit("/")), r"\s+", "%20"), F.lit(f" HTTP/1.1{END}{END}"))
     fields = F.concat(header("page-id", F.col("id")), F.lit("fetched-by: archive-writer" + END))
