@@ -11,7 +11,8 @@ rows cannot simply go to one task.  Instead:
    for every possible size of the chunk still open when it begins, the first
    close position follows from prefix sums, and the rest of the stretch is
    determined by that position; the summary has one row per distinct first
-   close (at most threshold / smallest line + 1 rows) plus one for its last key;
+   close (at most threshold / smallest line + 1 rows) plus one for its last key,
+   and is carried on from batch to batch, so a task holds one batch at a time;
 3. the summaries of each key are chained in partition order, one task per key,
    to find the open size and chunk number each partition starts with;
 4. each partition, joined with its start, emits chunk pieces batch by batch, and
@@ -37,19 +38,12 @@ from trajspark.session import shared_root
 # workers need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMMARY_SCHEMA = ("pid long, key long, part string, single boolean, c_lo long, c_hi long, "
+SUMMARY_SCHEMA = ("pid long, key long, part string, c_lo long, c_hi long, "
                   "closes long, c_out long")
 START_SCHEMA = "_pid long, _open long, _chunk long"
 PIECE_SCHEMA = "key long, chunk long, n long, size long, begin_t long, end_t long"
 
 
-def _partition(batches) -> pd.DataFrame | None:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return None
-    return pd.concat(frames, ignore_index=True)
-
-
 def _runs(keys: np.ndarray) -> list[tuple[int, int]]:
     cut = np.flatnonzero(keys[1:] != keys[:-1]) + 1
     starts = np.concatenate([[0], cut])
@@ -110,25 +104,54 @@ class _Run:
         return out
 
 
+def _extend(entries: list[tuple], run: _Run) -> list[tuple]:
+    """Carry a summary over the next lines of the same key.
+
+    An entry says what follows from open sizes ``c_lo`` to ``c_hi``: how many chunks close, and the size of the one open
+    then. While none has closed, that size depends on the one at the start, so minus the bytes added is kept instead.
+    """
+    further, total, out = None, int(run.p[-1]), []
+    for lo, hi, closes, c_out in entries:
+        if closes == 0:
+            further = run.entries() if further is None else further
+            for low, high, more, end in further:
+                first, last = max(lo, low + c_out), min(hi, high + c_out)
+                if first <= last:
+                    out.append((first, last, more, end if more else end + c_out))
+            continue
+        j = run.close_from(0, c_out)
+        if j < run.n:
+            more, end = run.after(j)
+            out.append((lo, hi, closes + 1 + more, end))
+        else:
+            out.append((lo, hi, closes, c_out + total))
+    return out
+
+
 def _summarise(threshold: int):
     def run(batches):
-        pdf = _partition(batches)
-        if pdf is None:
-            return
-        pid = int(pdf["_pid"].iloc[0])
-        keys = pdf["_key"].to_numpy()
-        sizes = pdf["_size"].to_numpy(dtype=np.int64)
-        runs = _runs(keys)
-        rows = []
-        s, e = runs[0]
-        single = len(runs) == 1
-        for lo, hi, closes, c_out in _Run(sizes[s:e], threshold).entries():
-            rows.append((pid, int(keys[s]), "first", single, lo, hi, closes, c_out))
-        if not single:
-            s, e = runs[-1]
-            closes, c_out = _Run(sizes[s:e], threshold).fresh(0)
-            rows.append((pid, int(keys[s]), "last", False, 0, 0, closes, c_out))
-        yield pd.DataFrame(rows, columns=["pid", "key", "part", "single", "c_lo", "c_hi", "closes", "c_out"])
+        pid = key = None
+        first_key, first = None, []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            keys, sizes = pdf["_key"].to_numpy(), pdf["_size"].to_numpy(dtype=np.int64)
+            if pid is None:
+                pid, key = int(pdf["_pid"].iloc[0]), keys[0]
+                first_key, entries = key, [(0, threshold - 1, 0, 0)]
+            runs = _runs(keys)
+            for s, e in runs:
+                if keys[s] != key:
+                    if key == first_key:
+                        first = entries
+                    # a key that starts here starts with an empty chunk
+                    key, entries = keys[s], [(0, 0, 0, 0)]
+                if key == first_key or e == len(keys):
+                    entries = _extend(entries, _Run(sizes[s:e], threshold))
+        if pid is not None:
+            ends = [("first", first_key, first), ("last", key, entries)] if key != first_key else [("first", key, entries)]
+            rows = [(pid, int(k), part, *entry) for part, k, found in ends for entry in found]
+            yield pd.DataFrame(rows, columns=["pid", "key", "part", "c_lo", "c_hi", "closes", "c_out"])
     return run
 
 
@@ -137,12 +160,10 @@ def _starts(summary: pd.DataFrame) -> pd.DataFrame:
     starts = []
     size, chunk = 0, 0
     for pid, rows in summary.groupby("pid", sort=True):
-        if rows["part"].iloc[0] == "last":
-            size, chunk = int(rows["c_out"].iloc[0]), int(rows["closes"].iloc[0])
-            continue
-        starts.append((pid, size, chunk))
+        if rows["part"].iloc[0] == "first":
+            starts.append((pid, size, chunk))
         hit = rows[(rows["c_lo"] <= size) & (rows["c_hi"] >= size)].iloc[0]
-        size = int(size - hit["c_out"] if hit["c_out"] < 0 else hit["c_out"])
+        size = int(hit["c_out"] if hit["closes"] else size - hit["c_out"])
         chunk += int(hit["closes"])
     return pd.DataFrame(starts, columns=["_pid", "_open", "_chunk"])
 
