@@ -94,3 +94,12 @@ def test_import_cells_rejects_bad_lines(spark, tmp_path):
     (tmp_path / "cells.txt").write_text("\n".join(good + bad))
     stored = cellq.import_cells(spark, str(tmp_path / "cells.txt"), str(tmp_path / "store")).orderBy("pos")
     assert [tuple(r) for r in stored.collect()] == [(3, 0.0, 0.0, 0.5, 1.0, 0), (7, 0.5, 0.0, 1.0, 1.0, 1)]
+
+
+def test_position_far_off_the_raster(spark, tmp_path):
+    # made up for the test: a longitude that lost its decimal point
+    lines = [(n, "f", f"20250301000000,000001,{lon},39.9,1.0,2.0,1,0,1,20250301000001") for n, lon in enumerate(["116475285.0", "116.4"])]
+    spark.createDataFrame(lines, "line_id bigint, file string, line string").write.parquet(f"{tmp_path}/gps_lines.parquet")
+    spark.createDataFrame([("000001", 1)], "raw_id string, dense_id bigint").write.parquet(f"{tmp_path}/taxi_map.parquet")
+    read_table(spark, data_dir("sf0.01"), "space_cells").write.parquet(f"{tmp_path}/space_cells.parquet")
+    assert [tuple(r) for r in ingest.raster_density(spark, str(tmp_path)).collect()] == [(230, 141, 1)]
