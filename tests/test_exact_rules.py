@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +105,15 @@ def test_position_far_off_the_raster(spark, tmp_path):
     spark.createDataFrame([("000001", 1)], "raw_id string, dense_id bigint").write.parquet(f"{tmp_path}/taxi_map.parquet")
     read_table(spark, data_dir("sf0.01"), "space_cells").write.parquet(f"{tmp_path}/space_cells.parquet")
     assert [tuple(r) for r in ingest.raster_density(spark, str(tmp_path)).collect()] == [(230, 141, 1)]
+
+
+@pytest.mark.parametrize("job", [ingest.samples, ingest.classified, ingest.clean, ingest.unknown_taxi_ids])
+def test_parsing_is_small_enough_to_be_compiled(spark, capsys, job):
+    # the JVM only ever interprets methods of 8000 bytes or more, which is many times slower
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        job(spark, data_dir("sf0.01")).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
