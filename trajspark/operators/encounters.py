@@ -1,7 +1,8 @@
 """Moving objects that come close to each other in space and time.
 
-Samples are keyed on a grid of space and time whose keys are as large as the reach, so two samples that meet lie in the
-same key or in touching ones. One side visits its own key and half of the others around it: every pair is met once.
+Samples are keyed on a grid of space and time whose keys are as wide as the reach and twice as long in time, so two samples
+that meet lie in the same key or in touching ones. One side visits its own key and those within its reach among half of the
+others around it: every pair is met once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trajspark.session import broadcast_if_small
+
 # Samples of one key that one part of the join compares with.
 CROWD = 10_000
 KEYS = ("kx", "ky", "kt")
@@ -22,13 +25,16 @@ def meetings(samples: DataFrame, radius: int, seconds: int, crowd: int = CROWD)
     ``samples`` has taxi_id, t, and whole numbers x and y. The visitors of a key with more than ``crowd`` samples are
     dealt over several parts, and its samples stand in each, so a crowded place is not left to one task.
     """
-    size = {"kx": ("x", radius), "ky": ("y", radius), "kt": ("t", seconds)}
+    size = {"kx": ("x", radius), "ky": ("y", radius), "kt": ("t", 2 * seconds)}
     keyed = samples.select("taxi_id", "t", "x", "y", *(F.floor(F.col(c) / width).alias(key) for key, (c, width) in size.items()))
     crowds = keyed.groupBy(*KEYS).agg(F.ceil(F.count("*") / crowd).alias("parts")).where("parts > 1")
+    crowds = broadcast_if_small(crowds)
 
     ahead = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
     steps = F.explode(F.array(*(F.struct(*(F.lit(n).alias(f"d{key}") for key, n in zip(KEYS, step, strict=True))) for step in ahead)))
-    visits = keyed.withColumn("step", steps).select(
+    # of the keys before and after its own in time, a sample reaches only one
+    reached = F.floor((F.col("t") + F.col("step.dkt") * seconds) / (2 * seconds)) == F.col("kt") + F.col("step.dkt")
+    visits = keyed.withColumn("step", steps).where(reached).select(
         *(F.col(c).alias(f"from_{c}") for c in ("taxi_id", "t", "x", "y")),
         *((F.col(key) + F.col(f"step.d{key}")).alias(key) for key in KEYS),
         F.greatest(*(F.abs(f"step.d{key}") for key in KEYS)).alias("away"),
