@@ -32,6 +32,8 @@ def test_components(spark):
     nodes = [*range(200), *chain, *range(500, 560)]
     rows = connected_components(spark.createDataFrame([(n,) for n in nodes], "node long"), spark.createDataFrame(edges, "a long, b long"))
     assert dict(map(tuple, rows.collect())) == components(nodes, edges)
+    # the estimated size must not be multiplied from round to round
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
     none = connected_components(spark.createDataFrame([], "node long"), spark.createDataFrame([], "a long, b long"))
     assert none.count() == 0
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajspark.operators.components import connected_components
-from trajspark.session import shared_root
+from trajspark.session import saved
 
 
 def _near(radius: int) -> Column:
@@ -41,19 +41,18 @@ def dense_areas(points: DataFrame, radius: int, least: int) -> DataFrame:
     ``points`` has whole numbers ``x``, ``y`` and a unique ``id``. Points that are not core points themselves belong to
     all areas with a core point within ``radius``. An area is named by one of its keys.
     """
-    shared_root(points.sparkSession)
     side = max(1, math.isqrt(radius * radius // 2))
     reach = radius // side + 1
     steps = [(i, j) for i in range(-reach, reach + 1) for j in range(-reach, reach + 1)]
     keyed = points.select("*", F.floor(F.col("x") / side).alias("kx"), F.floor(F.col("y") / side).alias("ky"))
     crowds = keyed.groupBy("kx", "ky").agg(F.count("*").alias("crowd"))
-    keyed = keyed.join(crowds, ["kx", "ky"]).checkpoint()
+    keyed = saved(keyed.join(crowds, ["kx", "ky"]), "areas")
 
     place = ["to_kx", "to_ky"]
     sparse = keyed.where(F.col("crowd") < least)
     met = _beside(sparse, steps).join(_other(keyed), place).where(_near(radius))
     counted = met.groupBy("id").agg((F.count("*") >= least).alias("core"))
-    judged = keyed.join(counted, "id", "left").withColumn("core", F.coalesce("core", F.lit(True))).checkpoint()
+    judged = saved(keyed.join(counted, "id", "left").withColumn("core", F.coalesce("core", F.lit(True))), "areas")
 
     # points of the key on the left or below that can be nearest to the other key, and the other way round
     core = judged.where("core")
@@ -63,7 +62,7 @@ def dense_areas(points: DataFrame, radius: int, least: int) -> DataFrame:
     key = lambda kx, ky: F.shiftleft(F.col(kx), 32) + F.col(ky)
     links = sideways.unionByName(upwards).where(_near(radius)).select(key("kx", "ky").alias("a"), key("to_kx", "to_ky").alias("b"))
     areas = connected_components(core.select(key("kx", "ky").alias("node")), links)
-    core = core.withColumn("node", key("kx", "ky")).join(areas, "node").withColumnRenamed("component", "area").checkpoint()
+    core = saved(core.withColumn("node", key("kx", "ky")).join(areas, "node").withColumnRenamed("component", "area"), "areas")
 
     border = _beside(judged.where("not core"), steps).join(_other(core, "area"), place).where(_near(radius))
     border = border.withColumnRenamed("to_area", "area").dropDuplicates(["id", "area"])

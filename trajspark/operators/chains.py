@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trajspark.session import shared_root
+from trajspark.session import saved
 
 
 def shortest_chains(links: DataFrame, start: str, end: str, length: str) -> DataFrame:
@@ -15,14 +15,13 @@ def shortest_chains(links: DataFrame, start: str, end: str, length: str) -> Data
     that the round before found or made shorter, and ends when there are none; so there are as many rounds as the longest of
     the shortest chains has links. Each round starts from written rows.
     """
-    shared_root(links.sparkSession)
-    links = links.where(F.col(start) != F.col(end)).select(start, end, length).checkpoint()
+    links = saved(links.where(F.col(start) != F.col(end)).select(start, end, length), "chains")
     onward = links.select(F.col(start).alias(end), F.col(end).alias("_to"), F.col(length).alias("_more"))
     best = links.withColumn("_new", F.lit(True))
     while not best.where("_new").isEmpty():
         longer = best.where("_new").join(onward, end).where(F.col(start) != F.col("_to")).groupBy(
             start, F.col("_to").alias(end)).agg(F.min(F.col(length) + F.col("_more")).alias("_found"))
         better = F.col("_found").isNotNull() & (F.col(length).isNull() | (F.col("_found") < F.col(length)))
-        best = best.join(longer, [start, end], "full_outer").select(
-            start, end, F.least(length, "_found").alias(length), better.alias("_new")).checkpoint()
+        best = saved(best.join(longer, [start, end], "full_outer").select(
+            start, end, F.least(length, "_found").alias(length), better.alias("_new")), "chains")
     return best.drop("_new")
