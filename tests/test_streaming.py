@@ -15,6 +15,7 @@ from trajspark.session import run_dir
 from trajspark.sources.messages import classify_messages
 from trajspark.sources.tables import read_table
 from trajspark.streaming.files import running_result
+from trajspark.streaming.zones import STEPS, crossings
 
 
 def _rows(df):
@@ -127,3 +128,12 @@ def test_zone_events_go_on_after_a_stop(spark, tmp_path):
         assert e.kind == ("leave" if kinds.get((e.window_id, e.taxi_id)) == "enter" else "enter")
         kinds[e.window_id, e.taxi_id] = e.kind
     assert kinds
+
+
+def test_a_window_that_holds_both_messages_of_a_step_gives_no_event(spark):
+    windows = spark.createDataFrame([(1, 0.0, 0.0, 4.0, 4.0, 0, 100), (2, 2.0, 0.0, 4.0, 4.0, 0, 100)], "window_id bigint, x1 double, y1 double, x2 double, y2 double, t1 bigint, t2 bigint")
+    steps = [(7, 1, 10, 1.0, 1.0, None, None, None), (7, 2, 20, 3.0, 1.0, 10, 1.0, 1.0), (7, 3, 30, 4.0, 1.0, 20, 3.0, 1.0)]
+    events = crossings(spark.createDataFrame(steps, STEPS), windows)
+    assert sorted(map(tuple, events.collect())) == [(1, 7, 1, 10, "enter"), (1, 7, 3, 30, "leave"), (2, 7, 2, 20, "enter"), (2, 7, 3, 30, "leave")]
+    # each step is judged where it meets the window: no rows are gathered by window
+    assert "Aggregate" not in events._jdf.queryExecution().executedPlan().toString()

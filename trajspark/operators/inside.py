@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trajspark.functions.geometry import contains_box
+from trajspark.session import broadcast_if_small
 
 DAY = 86_400
 # Halvings from the extent of all boxes down to the finest keys.
@@ -48,4 +49,4 @@ def boxes_inside(windows: DataFrame, boxes: DataFrame) -> DataFrame:
     keys = ["level", "kx", "ky", "day_key"]
     own = [c for c in windows.columns if c not in edges]
     asked = asked.select(*keys, *own, *(F.col(c).alias(f"w_{c}") for c in edges))
-    return asked.join(placed, keys).where(contains_box("w_", "")).select(*own, *(c for c in boxes.columns if c not in edges))
+    return placed.join(broadcast_if_small(asked), keys).where(contains_box("w_", "")).select(*own, *(c for c in boxes.columns if c not in edges))

@@ -43,14 +43,16 @@ def crossings(steps: DataFrame, windows: DataFrame) -> DataFrame:
 
     Windows are half-open in space and closed in time.
     """
-    place = lambda prefix, kind: steps.where(f"{prefix}t is not null").select(
+    place = lambda prefix, kind, other: steps.where(f"{prefix}t is not null").select(
         "taxi_id", "msg_id", F.col("t").alias("at"), F.lit(kind).alias("kind"), *(F.col(f"{prefix}lo").alias(c) for c in ("x1", "x2")),
         *(F.col(f"{prefix}la").alias(c) for c in ("y1", "y2")), *(F.col(f"{prefix}t").alias(c) for c in ("t1", "t2")),
-        F.col(f"{prefix}lo").alias("lo"), F.col(f"{prefix}la").alias("la"))
-    edges = windows.select("window_id", "x1", "y1", "x2", "y2", "t1", "t2", F.col("x2").alias("east"), F.col("y2").alias("north"))
-    inside = boxes_inside(edges, place("", "enter").unionByName(place("last_", "leave"))).where("lo < east and la < north")
-    return inside.groupBy("window_id", "taxi_id", "msg_id").agg(
-        F.min("at").alias("t"), F.min("kind").alias("kind"), F.count("*").alias("n")).where("n = 1").drop("n")
+        F.col(f"{prefix}lo").alias("lo"), F.col(f"{prefix}la").alias("la"), *(F.col(f"{other}{c}").alias(f"other_{c}") for c in LAST))
+    names = {"x1": "west", "y1": "south", "x2": "east", "y2": "north", "t1": "since", "t2": "until"}
+    edges = windows.select("window_id", *names, *(F.col(c).alias(name) for c, name in names.items()))
+    inside = boxes_inside(edges, place("", "enter", "last_").unionByName(place("last_", "leave", ""))).where("lo < east and la < north")
+    # the message on the other side of the step is judged on the spot: no row for a window that holds both
+    both = F.expr("other_lo >= west and other_lo < east and other_la >= south and other_la < north and other_t between since and until")
+    return inside.where(~F.coalesce(both, F.lit(False))).select("window_id", "taxi_id", "msg_id", F.col("at").alias("t"), "kind")
 
 
 def zone_events(messages: DataFrame, windows: DataFrame, out: str) -> DataFrame:
