@@ -27,3 +27,10 @@ def test_parsed_lines_are_written_unsorted(spark, tmp_path, capsys):
     assert samples.count() + rejects.count() == lines and rejects.where("reason is null or line is null and reason <> 'null'").count() == 0
     # a folder for each kind would need a sort in every task
     assert not [x.name for x in (tmp_path / "parsed").iterdir() if x.is_dir()]
+
+
+def test_late_lines_are_parsed_once(spark, capsys, monkeypatch):
+    plans, merge = [], B.merge_into_store
+    monkeypatch.setattr(B, "merge_into_store", lambda store, new, cells: plans.append(plan_of(new, capsys)) or merge(store, new, cells))
+    blockq.incremental_block_update(spark, data_dir("sf0.001"))
+    assert "gps_lines" not in plans[0]
