@@ -20,6 +20,15 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_blocks_take_repeats_once_and_move_samples_once(spark, capsys, monkeypatch):
+    plans, saved = [], ordinal.saved
+    monkeypatch.setattr(ordinal, "saved", lambda df, name: plans.append(plan_of(df, capsys)) or saved(df, name))
+    rows = spark.createDataFrame([(n, 3, n // 2, n, 0.5, 0.5, n, 0, 0, 0, 0, 1) for n in range(10)], SAMPLE)
+    found = B.assign_blocks(rows, block_samples=2).select("line_id", "speed", "chunk").collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 0), (2, 2, 0), (4, 4, 1), (6, 6, 1), (8, 8, 2)]
+    assert plans[0].count("Exchange") == 1
+
+
 def test_parsed_lines_are_written_unsorted(spark, tmp_path, capsys):
     samples = ingest.parse_to_tables(spark, data_dir("sf0.001"), str(tmp_path))
     rejects = ingest.quarantine(spark, str(tmp_path))
