@@ -43,3 +43,7 @@ def test_late_lines_are_parsed_once(spark, capsys, monkeypatch):
     monkeypatch.setattr(B, "merge_into_store", lambda store, new, cells: plans.append(plan_of(new, capsys)) or merge(store, new, cells))
     blockq.incremental_block_update(spark, data_dir("sf0.001"))
     assert "gps_lines" not in plans[0]
+
+
+def test_trajectories_move_samples_once(spark, capsys):
+    assert plan_of(trajq.build_trajectories(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
