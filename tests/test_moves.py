@@ -47,3 +47,9 @@ def test_late_lines_are_parsed_once(spark, capsys, monkeypatch):
 
 def test_trajectories_move_samples_once(spark, capsys):
     assert plan_of(trajq.build_trajectories(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
+
+
+def test_more_tasks_for_more_samples_in_windows(spark):
+    pairs = spark.createDataFrame([(0, 99, 0, 49, 10), (50, 149, 0, 99, 10)], "t1 long, t2 long, begin_t long, end_t long, n_samples long")
+    assert B.window_load(pairs) == 15
+    assert B.window_load(pairs.where(F.lit(False))) == 0
