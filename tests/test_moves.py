@@ -49,6 +49,11 @@ def test_trajectories_move_samples_once(spark, capsys):
     assert plan_of(trajq.build_trajectories(spark, data_dir("sf0.001")), capsys).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("job", [blockq.taxis_in_window, trajq.time_index_range, trajq.trajectory_range_indexes])
+def test_windows_are_grouped_where_their_samples_are(spark, capsys, job):
+    assert "hashpartitioning(window_id" not in plan_of(job(spark, data_dir("sf0.001")), capsys)
+
+
 def test_more_tasks_for_more_samples_in_windows(spark):
     pairs = spark.createDataFrame([(0, 99, 0, 49, 10), (50, 149, 0, 99, 10)], "t1 long, t2 long, begin_t long, end_t long, n_samples long")
     assert B.window_load(pairs) == 15
