@@ -62,6 +62,24 @@ def test_words_are_encoded_as_in_their_text(tokenizer_file, monkeypatch):
             assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == want
 
 
+def test_plain_words_are_encoded_together(tokenizer_file):
+    """The tokenizer gets few texts, each of many new words, and words of none or two parts don't shift the others."""
+    plain, coder, given = Tokenizer.from_file(tokenizer_file), packing.WordTokenizer(tokenizer_file), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Counted()
+    letters = "abcdefghij"
+    text = " ".join(a + b + c for a in letters for b in letters for c in letters)
+    for words in (text, "ab \u0130k cd", "\u2003 a1 \u2003\u2003 b2 3"):
+        want = plain.encode(words, add_special_tokens=False).ids
+        assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode([words])] == [want]
+    assert len(given) < 20
+
+
 def test_sources_keep_their_share(spark, tokenizer_file):
     rows = [(n, "river stone " * (1 + n % 9), "a" if n % 4 else "b") for n in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -12,12 +12,12 @@ from __future__ import annotations
 import itertools
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +43,30 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u4" if self.tokenizer.get_vocab_size() > 1 << 16 else "<u2")
         # with a tokenizer that lower-cases, words that differ in case are encoded once
-        self.fold = "Lowercase" in str(json.loads(self.tokenizer.to_str())["normalizer"])
+        settings = json.loads(self.tokenizer.to_str())
+        self.fold = "Lowercase" in str(settings["normalizer"])
+        # whether a token stands only at the end of a word; none does where the model has no suffix for that
+        suffix, vocabulary = settings["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.closes_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.closing = closing
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> list[bytes]:
+    def ids(self, words: list[str]) -> list[bytes]:
+        """The token ids of each word. Encoding many as one text is faster, if its tokens tell where each word ends."""
+        # only words of letters are sure to have a last token; then with as many of those as words, none has two
+        if all(map(str.isalpha, words)):
+            coded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            found = np.array(coded[0].ids, self.dtype)
+            ends = (np.flatnonzero(self.closes_word[found]) + 1) * self.dtype.itemsize
+            if len(ends) == len(words):
+                packed, places = found.tobytes(), [0, *ends.tolist()]
+                return [packed[start:end] for start, end in itertools.pairwise(places)]
+        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(x.ids, self.dtype).tobytes() for x in coded]
+
+    def learn(self, words: list[bytes]) -> list[bytes]:
         """Add words and their parts to the known ones; returns what is new."""
         known, parts = self.known, {}
         for word in words:
@@ -57,20 +76,29 @@ class WordTokenizer:
             # special tokens are found before letters are lowered
             parts[word] = core.lower() if self.fold and b"<|" not in core else core
         new = [x for x in {*parts.values(), *(word[len(core) :] for word, core in parts.items())} if x not in known]
-        code = "H" if self.dtype.itemsize == 2 else "I"
-        for start in range(0, len(new), 20_000):
-            some = new[start : start + 20_000]
-            coded = self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
-            known.update((x, array(code, y.ids).tobytes()) for x, y in zip(some, coded, strict=True))
+        texts = [x.decode() for x in new]
+        for some in ([x for x in texts if x.isalpha()], [x for x in texts if not x.isalpha()]):
+            for start in range(0, len(some), 1000):
+                part = some[start : start + 1000]
+                known.update(zip(map(str.encode, part), self.ids(part), strict=True))
         known.update((word, known[core] + known[word[len(core) :]]) for word, core in parts.items())
         return [*parts, *(x for x in new if x not in parts)]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The token ids of each text, as packed integers of ``dtype``."""
-        split = [(text or "").encode().split() for text in texts]
-        new = self.learn({word for word in set(itertools.chain.from_iterable(split)) if word not in self.known})
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        split = pc.ascii_split_whitespace(pa.array([text or "" for text in texts], pa.string()))
+        words = split.values.cast(pa.binary()).dictionary_encode()
+        # cut from their common buffer, which is faster than to_pylist
+        letters, edges = (words.dictionary.buffers()[n] or b"" for n in (2, 1))
+        letters, edges = bytes(letters), np.frombuffer(edges, np.int32)[: len(words.dictionary) + 1].tolist()
+        vocabulary = [letters[start:end] for start, end in itertools.pairwise(edges)]
+        new = self.learn([word for word in vocabulary if word not in self.known])
+        # the ids of all words in a row are the data of one column
+        ids = pa.array([self.known[word] for word in vocabulary], pa.binary()).take(words.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int32)[np.asarray(split.offsets)].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for start, end in itertools.pairwise(places):
+            yield bytes(data[start:end])
         if len(self.known) > REMEMBERED:
             for word in new:
                 del self.known[word]
