@@ -5,11 +5,15 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trajspark.llm import language_model
+from trajspark.session import shared_root
 from tests.llm.conftest import odd_rows
 
 
@@ -69,6 +73,30 @@ def test_the_word_right_before_counts(spark):
     assert kept > mixed + 50
 
 
+def test_packed_keys_come_back():
+    keys = np.sort(np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 5000))
+    for parts in (1, 7, 300):
+        order = np.lexsort((keys, keys % parts))
+        rows = pa.table(language_model.packed(keys[order] % parts, key=language_model.key_steps(keys[order], parts)))
+        assert (language_model.unpack_keys(rows, parts) == keys[order]).all()
+
+
+def test_training_keeps_only_the_model(spark, monkeypatch):
+    """Tables between the steps go, and near and far words lead to the same model, in one part or in many."""
+    docs = spark.createDataFrame([(n, two_tongues(n)) for n in range(300)], "doc_id long, text string")
+    folder = Path(shared_root(spark).removeprefix("file:")) / "runs"
+    scores = []
+    for near, tokens in ((0, 10**6), (400, 10**6), (10**6, 5000)):
+        monkeypatch.setattr(language_model, "PART_TOKENS", tokens)
+        before = set(folder.glob("*"))
+        model = language_model.train(docs, near_words=near)
+        assert {x.name.split("-")[0] for x in set(folder.glob("*")) - before} == {"counted", "state", "values"}
+        assert model.values.count() == model.words + len({pair for n in range(300) for pair in pairwise(["", *two_tongues(n).split(), ""])})
+        rows = language_model.score(docs, model, ["doc_id"], near_words=50).orderBy("doc.doc_id").collect()
+        scores.append([r.score for r in rows])
+    assert scores[0] == pytest.approx(scores[1], rel=0.01) and scores[0] == pytest.approx(scores[2], rel=0.01)
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     nothing = language_model.train(no_docs)
     assert all(r.score == 0 and r.n_known == 0 for r in language_model.score(odd_docs, nothing, ["doc_id"]).collect())

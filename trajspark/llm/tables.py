@@ -8,10 +8,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trajspark.session import run_dir
+from trajspark.session import hadoop_path, run_dir
 
 
 def settle(df: DataFrame, name: str) -> DataFrame:
@@ -25,6 +25,36 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Tables between the steps of one job, each written once and removed when no later step reads it.
+
+    Once a table is written, the shuffle files that led to it are of no more use, so they go too.
+    """
+
+    CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = run_dir(self.spark, name)
+        before = self.spark.conf.get(self.CLEANUP, "false")
+        self.spark.conf.set(self.CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(self.CLEANUP, before)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Remove tables that this job saved; other names are passed over."""
+        for name in names:
+            if path := self.paths.pop(name, None):
+                fs, folder = hadoop_path(self.spark, path)
+                fs.delete(folder, True)
+
+
 def source_key(source: Column) -> Column:
     """Text key of a source that is never null and sorts by code point, null last."""
     return F.when(source.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), source))
